@@ -69,8 +69,7 @@ SELECT * FROM (
 """
 
 # Recoded demographic columns (text compared exactly).
-DEMOGRAPHICS_COLUMNS = f"""
-  {AGE_SQL} AS age,
+DEMOGRAPHICS_REST = f"""
   CASE WHEN race IS NULL THEN NULL WHEN race = 'White' THEN 'W' WHEN race = 'Black' THEN 'B'
        ELSE 'Other' END AS race,
   CASE WHEN sex IS NULL THEN NULL WHEN sex = 'Male' THEN 1 ELSE 0 END AS sex,
@@ -83,8 +82,7 @@ DEMOGRAPHICS_COLUMNS = f"""
   CASE WHEN lower(rural_urban) LIKE '%metropolitan%' THEN 1 ELSE 0 END AS rural
 """
 
-TUMOR_COLUMNS = f"""
-  {MONTHS_SQL} AS months,
+TUMOR_REST = f"""
   CASE WHEN sequence_number IN ({_q(P.FIRST_PRIMARY)}) THEN 1 ELSE 0 END AS first_primary,
   replace(split_part(primary_site_label, '-', 1), '.', '_') AS site,
   CASE WHEN suffix(grade, 'Grade IV') THEN 'Grade IV' WHEN suffix(grade, 'Grade III') THEN 'Grade III'
@@ -126,8 +124,8 @@ TREATMENT_COLUMNS = f"""
   CASE WHEN chemotherapy IS NULL THEN NULL WHEN chemotherapy = 'Yes' THEN 1 ELSE 0 END AS chemo
 """
 
-RECODE_DEMOGRAPHICS = f"SELECT record_id, {DEMOGRAPHICS_COLUMNS} FROM tumor_records"
-RECODE_TUMOR = f"SELECT record_id, {TUMOR_COLUMNS} FROM tumor_records"
+RECODE_DEMOGRAPHICS = f"SELECT record_id, {AGE_SQL} AS age, {DEMOGRAPHICS_REST} FROM tumor_records"
+RECODE_TUMOR = f"SELECT record_id, {MONTHS_SQL} AS months, {TUMOR_REST} FROM tumor_records"
 RECODE_STAGE_CODES = f"SELECT record_id, {STAGE_CODE_COLUMNS} FROM tumor_records"
 RECODE_TREATMENT = f"SELECT record_id, {TREATMENT_COLUMNS} FROM tumor_records"
 
@@ -179,3 +177,255 @@ SELECT coalesce(b.batch_id, _r.batch_id) AS batch_id, b.declared_rows AS declare
             WHEN b.declared_rows = coalesce(_r.received, 0) THEN 'match' ELSE 'mismatch' END AS status
 FROM extract_batches b FULL OUTER JOIN _r ON b.batch_id = _r.batch_id
 """
+
+
+# Cohort rows with every recoded column.
+COHORT_REC_CTE = COHORT_CTE + f""",
+cohort_rec AS (
+  SELECT patient_id, record_id, registry_code, diag_year, age, months, y5, vital_status,
+         surgery_code, ajcc_t, ajcc_n, ajcc_m, in_situ_malignant_total, benign_tumors_total,
+         {DEMOGRAPHICS_REST}, {TUMOR_REST}, {STAGE_CODE_COLUMNS}, {TREATMENT_COLUMNS}
+  FROM cohort
+)
+"""
+
+YEARLY_MEDIAN_BAND = f"""
+WITH {COHORT_CTE}
+SELECT diag_year, count(*) AS rows, quantile_cont(months, 0.5) AS median,
+       stddev_samp(months) / sqrt(count(*)) AS sem,
+       quantile_cont(months, 0.5) - stddev_samp(months) / sqrt(count(*)) AS lower,
+       quantile_cont(months, 0.5) + stddev_samp(months) / sqrt(count(*)) AS upper
+FROM cohort GROUP BY diag_year
+"""
+
+GROUP_MEDIAN_SURVIVAL = f"""
+WITH {COHORT_REC_CTE}
+SELECT 'age' AS factor, CAST(age AS VARCHAR) AS level, quantile_cont(months, 0.5) AS median,
+       count(*) AS rows FROM cohort_rec GROUP BY age
+UNION ALL
+SELECT 'stage', stage, quantile_cont(months, 0.5), count(*) FROM cohort_rec GROUP BY stage
+"""
+
+YEARLY_SURVIVAL_RATE = f"""
+WITH {COHORT_CTE}
+SELECT diag_year, count(*) AS rows, count(*) FILTER (WHERE y5 = 1) AS survivors,
+       100.0 * count(*) FILTER (WHERE y5 = 1) / count(*) AS rate
+FROM cohort GROUP BY diag_year
+"""
+
+_PANEL_SELECT = """
+  SELECT diag_year,
+    CAST(quantile_cont(age, 0.5) AS DOUBLE) AS age,
+    CAST(quantile_cont(months, 0.5) AS DOUBLE) AS months,
+    CAST(quantile_cont(size, 0.5) AS DOUBLE) AS size,
+    CAST(quantile_cont(in_situ_malignant_total, 0.5) AS DOUBLE) AS in_situ_malignant_total,
+    CAST(quantile_cont(benign_tumors_total, 0.5) AS DOUBLE) AS benign_tumors_total,
+""" + ",\n".join(f"    count(*) FILTER (WHERE {c} = 1) / count(*) AS {c}" for c in
+                 ("sex", "hispanic", "married", "first_primary", "polyposis", "scope", "radiation",
+                  "chemo", "y5")) + """,
+    count(*) FILTER (WHERE surgery = 'No_surgery') / count(*) AS no_surgery
+  FROM cohort_rec GROUP BY diag_year
+"""
+
+PERIOD_PANEL = f"WITH {COHORT_REC_CTE} {_PANEL_SELECT}"
+
+BOX_SUMMARY = f"""
+WITH {COHORT_CTE},
+_q AS (SELECT diag_year, quantile_cont(months, 0.25) AS q1, quantile_cont(months, 0.5) AS median,
+              quantile_cont(months, 0.75) AS q3 FROM cohort GROUP BY diag_year),
+_w AS (SELECT c.diag_year, q1, median, q3,
+              min(months) FILTER (WHERE months >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+              max(months) FILTER (WHERE months <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+              count(*) AS rows
+       FROM cohort c JOIN _q USING (diag_year) GROUP BY c.diag_year, q1, median, q3)
+SELECT _w.diag_year, q1, median, q3, lower_whisker, upper_whisker,
+       (SELECT count(*) FROM cohort c WHERE c.diag_year = _w.diag_year
+          AND (c.months < _w.lower_whisker OR c.months > _w.upper_whisker)) AS outliers, rows
+FROM _w
+"""
+
+SURVIVAL_QUANTILES = f"""
+WITH {COHORT_CTE}
+SELECT 'months' AS column_name, 0.25 AS p, quantile_cont(months, 0.25) AS value FROM cohort
+UNION ALL SELECT 'months', 0.5, quantile_cont(months, 0.5) FROM cohort
+UNION ALL SELECT 'months', 0.75, quantile_cont(months, 0.75) FROM cohort
+UNION ALL SELECT 'age', 0.25, quantile_cont(age, 0.25) FROM cohort
+UNION ALL SELECT 'age', 0.5, quantile_cont(age, 0.5) FROM cohort
+UNION ALL SELECT 'age', 0.75, quantile_cont(age, 0.75) FROM cohort
+"""
+
+SURVIVAL_HISTOGRAM = f"""
+WITH {COHORT_CTE},
+_b AS (SELECT CAST(ceil(months / 5.0 - 0.5) AS BIGINT) AS b FROM cohort),
+_c AS (SELECT b, count(*) AS n FROM _b GROUP BY b),
+_g AS (SELECT unnest(generate_series(min(b), max(b))) AS b FROM _b)
+SELECT CAST(_g.b * 5 AS DOUBLE) AS centre, coalesce(_c.n, 0) AS rows,
+       coalesce(_c.n, 0) / (5.0 * (SELECT count(*) FROM cohort)) AS density
+FROM _g LEFT JOIN _c USING (b)
+"""
+
+SURVIVAL_DENSITY = f"""
+WITH {COHORT_CTE},
+_st AS (SELECT count(*) AS n, stddev_samp(months) AS sd, quantile_cont(months, 0.25) AS q1,
+               quantile_cont(months, 0.75) AS q3, min(months) AS lo, max(months) AS hi FROM cohort),
+_bw AS (SELECT *, 0.9 * (CASE WHEN least(sd, (q3 - q1) / 1.34) > 0 THEN least(sd, (q3 - q1) / 1.34)
+                              ELSE sd END) * pow(n, -0.2) AS bw FROM _st),
+_g AS (SELECT range AS point, (lo - 3 * bw) + range * ((hi + 3 * bw) - (lo - 3 * bw)) / 511.0 AS x
+       FROM _bw, range(512)),
+_v AS (SELECT months AS xi, count(*) AS c FROM cohort GROUP BY months)
+SELECT CAST(point AS INTEGER) AS point, x,
+       sum(c * exp(-0.5 * pow((x - xi) / bw, 2))) / (n * bw * sqrt(2 * pi())) AS density
+FROM _g, _v, _bw GROUP BY point, x, n, bw
+"""
+
+MEDIAN_SPLIT = f"""
+WITH {COHORT_REC_CTE},
+_m AS (SELECT quantile_cont(age, 0.5) AS ma, quantile_cont(size, 0.5) AS ms FROM cohort_rec)
+SELECT patient_id,
+       CASE WHEN age <= ma THEN 'Below_Median_Age' ELSE 'Above_Median_Age' END AS age_group,
+       CASE WHEN size <= ms THEN 'Below_Median_TumorSize' ELSE 'Above_Median_TumorSize' END
+         AS size_group
+FROM cohort_rec, _m
+"""
+
+QUARTILE_GROUPS = f"""
+WITH {COHORT_REC_CTE},
+_q AS (SELECT quantile_cont(age, 0.25) AS a1, quantile_cont(age, 0.75) AS a3,
+              quantile_cont(size, 0.25) AS s1, quantile_cont(size, 0.75) AS s3 FROM cohort_rec)
+SELECT patient_id,
+       CASE WHEN age <= a1 THEN '<= 25th percentile' WHEN age <= a3 THEN '25th-75th percentile'
+            ELSE '> 75th percentile' END AS age_group,
+       CASE WHEN size <= s1 THEN '<= 25th percentile' WHEN size <= s3 THEN '25th-75th percentile'
+            ELSE '> 75th percentile' END AS size_group
+FROM cohort_rec, _q
+"""
+
+
+def _draw(salt: str, key: str) -> str:
+    return (f"((('0x' || substr(md5('{salt}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT + 0.5)"
+            f" / 4294967296.0)")
+
+
+# Stratified 20% test split (seed 42) and five stratified folds, as CTEs over `cohort`.
+SPLIT_CTE = COHORT_CTE + f""",
+_d AS (SELECT patient_id, y5, age, {_draw('42', 'patient_id')} AS u FROM cohort),
+_tot AS (SELECT count(*) AS n, (count(*) + 4) // 5 AS t FROM _d),
+_k AS (SELECT y5, count(*) AS nc FROM _d GROUP BY y5),
+_fl AS (SELECT y5, (t * nc) // n AS fl, (t * nc) % n AS rem, t FROM _k, _tot),
+_quota AS (SELECT y5, fl + CASE WHEN row_number() OVER (ORDER BY rem DESC, y5)
+                                    <= t - sum(fl) OVER () THEN 1 ELSE 0 END AS quota FROM _fl),
+split AS (
+  SELECT _d.patient_id, _d.y5, _d.age,
+         CASE WHEN row_number() OVER (PARTITION BY _d.y5 ORDER BY u, patient_id) <= quota
+              THEN 1 ELSE 0 END AS is_test
+  FROM _d JOIN _quota USING (y5)
+),
+scored AS (
+  SELECT patient_id, y5 AS label, (80.0 - age) / 60.0 AS score, is_test,
+         CASE WHEN (80.0 - age) / 60.0 > 0.5 THEN 1 ELSE 0 END AS prediction,
+         CASE WHEN is_test = 1 THEN 'test' ELSE 'train' END AS split
+  FROM split
+)
+"""
+
+STRATIFIED_SPLIT = f"WITH {SPLIT_CTE} SELECT patient_id, y5, is_test FROM split"
+
+STRATIFIED_FOLDS = f"""
+WITH {COHORT_CTE}
+SELECT patient_id, y5,
+       CAST((row_number() OVER (PARTITION BY y5 ORDER BY {_draw('fold42', 'patient_id')},
+             patient_id) - 1) % 5 AS INTEGER) AS fold
+FROM cohort
+"""
+
+THRESHOLD_PREDICTIONS = f"""
+WITH {SPLIT_CTE} SELECT patient_id, label, score, prediction, is_test FROM scored
+"""
+
+CONFUSION_MATRIX = f"""
+WITH {SPLIT_CTE}
+SELECT s.split, g.actual, g.predicted,
+       (SELECT count(*) FROM scored x WHERE x.split = s.split AND x.label = g.actual
+          AND x.prediction = g.predicted) AS rows
+FROM (SELECT DISTINCT split FROM scored) s, (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) g(actual, predicted)
+"""
+
+_COUNTS = """
+  count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+  count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+  count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+  count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+"""
+
+
+def _d0(a: str, b: str) -> str:
+    return f"(CASE WHEN ({b}) = 0 THEN 0.0 ELSE CAST({a} AS DOUBLE) / ({b}) END)"
+
+
+BINARY_METRICS = f"""
+WITH {SPLIT_CTE}, _c AS (SELECT split, {_COUNTS} FROM scored GROUP BY split)
+SELECT split, {_d0('tp + tn', 'tp + tn + fp + fn')} AS accuracy, {_d0('tp', 'tp + fp')} AS precision,
+       {_d0('tp', 'tp + fn')} AS recall, {_d0('2 * tp', '2 * tp + fp + fn')} AS f1,
+       {_d0('CAST(tp AS DOUBLE) * tn - CAST(fp AS DOUBLE) * fn',
+            'sqrt(CAST(tp + fp AS DOUBLE) * (tp + fn) * (tn + fp) * (tn + fn))')} AS mcc
+FROM _c
+"""
+
+CLASS_REPORT = f"""
+WITH {SPLIT_CTE}, _c AS (SELECT {_COUNTS} FROM scored WHERE is_test = 1),
+_m AS (SELECT {_d0('tn', 'tn + fn')} AS p0, {_d0('tn', 'tn + fp')} AS r0,
+              {_d0('2 * tn', '2 * tn + fn + fp')} AS f0, tn + fp AS s0,
+              {_d0('tp', 'tp + fp')} AS p1, {_d0('tp', 'tp + fn')} AS r1,
+              {_d0('2 * tp', '2 * tp + fp + fn')} AS f1, tp + fn AS s1,
+              tp + fp + tn + fn AS n, {_d0('tp + tn', 'tp + fp + tn + fn')} AS acc FROM _c)
+SELECT '0' AS row_name, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM _m
+UNION ALL SELECT '1', p1, r1, f1, s1 FROM _m
+UNION ALL SELECT 'accuracy', acc, acc, acc, n FROM _m
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM _m
+UNION ALL SELECT 'weighted avg', {_d0('p0 * s0 + p1 * s1', 'n')}, {_d0('r0 * s0 + r1 * s1', 'n')},
+                 {_d0('f0 * s0 + f1 * s1', 'n')}, n FROM _m
+"""
+
+_TEST_SCORES = """
+_s AS (SELECT score AS threshold, count(*) FILTER (WHERE label = 1) AS pos,
+              count(*) FILTER (WHERE label = 0) AS neg FROM scored WHERE is_test = 1 GROUP BY score),
+_totals AS (SELECT sum(pos) AS P, sum(neg) AS N, count(*) AS K FROM _s)
+"""
+
+ROC_CURVE = f"""
+WITH {SPLIT_CTE}, {_TEST_SCORES},
+_c AS (SELECT threshold, row_number() OVER (ORDER BY threshold DESC) AS step,
+              sum(pos) OVER (ORDER BY threshold DESC) AS cp, sum(neg) OVER (ORDER BY threshold DESC) AS cn
+       FROM _s)
+SELECT 0 AS step, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr
+UNION ALL
+SELECT CAST(step AS INTEGER), threshold, {_d0('cn', 'N')}, {_d0('cp', 'P')} FROM _c, _totals
+"""
+
+ROC_AUC = f"""
+WITH {SPLIT_CTE},
+_p AS (SELECT split, score FROM scored WHERE label = 1),
+_n AS (SELECT split, score FROM scored WHERE label = 0)
+SELECT s.split, (SELECT avg(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5
+                                 ELSE 0.0 END)
+                 FROM _p a JOIN _n b ON a.split = b.split WHERE a.split = s.split) AS auc
+FROM (SELECT DISTINCT split FROM scored) s
+"""
+
+PR_CURVE = f"""
+WITH {SPLIT_CTE}, {_TEST_SCORES},
+_c AS (SELECT threshold, row_number() OVER (ORDER BY threshold) - 1 AS step,
+              sum(pos) OVER (ORDER BY threshold DESC) AS cp,
+              sum(pos + neg) OVER (ORDER BY threshold DESC) AS ca FROM _s)
+SELECT CAST(step AS INTEGER) AS step, threshold, {_d0('cp', 'ca')} AS precision,
+       {_d0('cp', 'P')} AS recall FROM _c, _totals
+UNION ALL SELECT CAST(K AS INTEGER), CAST(NULL AS DOUBLE), 1.0, 0.0 FROM _totals
+"""
+
+TAG_PREDICTIONS = f"""
+WITH {SPLIT_CTE}
+SELECT patient_id, CASE WHEN prediction = label THEN 'Correct' ELSE 'Incorrect' END AS outcome,
+       CASE WHEN prediction = label AND label = 0 THEN 'correct 0'
+            WHEN prediction = label AND label = 1 THEN 'correct 1' ELSE 'incorrect' END AS grp
+FROM scored WHERE is_test = 1
+"""
