@@ -429,3 +429,101 @@ SELECT patient_id, CASE WHEN prediction = label THEN 'Correct' ELSE 'Incorrect'
             WHEN prediction = label AND label = 1 THEN 'correct 1' ELSE 'incorrect' END AS grp
 FROM scored WHERE is_test = 1
 """
+
+
+def erfc_sql(x: str) -> str:
+    """The erfcc Chebyshev fit (as in functions.stats) as a SQL expression of ``x``."""
+    from ..functions.stats import ERFC_COEFFS
+    z = f"abs({x})"
+    t = f"(1.0 / (1.0 + 0.5 * {z}))"
+    poly = f"{ERFC_COEFFS[-1]}"
+    for c in reversed(ERFC_COEFFS[1:-1]):
+        poly = f"({c} + {t} * {poly})"
+    ans = f"({t} * exp(-{z} * {z} + ({ERFC_COEFFS[0]}) + {t} * {poly}))"
+    return f"(CASE WHEN {x} >= 0 THEN {ans} ELSE 2.0 - {ans} END)"
+
+
+SURVIVAL_CTE = COHORT_REC_CTE + """,
+surv AS (
+  SELECT patient_id, age, size, stage, months AS duration,
+         CASE WHEN vital_status = 'Dead' THEN 1 ELSE 0 END AS event,
+         CASE WHEN surgery_code = 0 THEN 1 ELSE 0 END AS no_surgery,
+         CASE WHEN stage = 'Dist+LN' THEN 1 ELSE 0 END AS distant,
+         CASE WHEN mets = 0 THEN 1 ELSE 0 END AS mets0,
+         CASE WHEN ajcc_m = 'M1b' THEN 1 ELSE 0 END AS m1b
+  FROM cohort_rec
+),
+stacked AS (
+  SELECT 'no_surgery' AS factor, no_surgery AS level, duration, event FROM surv
+  UNION ALL SELECT 'distant', distant, duration, event FROM surv
+  UNION ALL SELECT 'mets0', mets0, duration, event FROM surv
+  UNION ALL SELECT 'm1b', m1b, duration, event FROM surv
+)
+"""
+
+RISK_TABLE = f"""
+WITH {SURVIVAL_CTE},
+_c AS (SELECT no_surgery, duration AS t, count(*) AS n, sum(event) AS e FROM surv GROUP BY ALL)
+SELECT CAST(no_surgery AS INTEGER) AS no_surgery, CAST(t AS INTEGER) AS t,
+       CAST(sum(n) OVER (PARTITION BY no_surgery ORDER BY t DESC) AS BIGINT) AS at_risk,
+       CAST(e AS BIGINT) AS events, CAST(n - e AS BIGINT) AS censored
+FROM _c
+"""
+
+KAPLAN_MEIER = f"""
+WITH {SURVIVAL_CTE},
+_c AS (SELECT factor, level, duration AS t, count(*) AS n_t, sum(event) AS d FROM stacked GROUP BY ALL),
+_r AS (SELECT *, sum(n_t) OVER (PARTITION BY factor, level ORDER BY t DESC) AS n FROM _c),
+_k AS (
+  SELECT *,
+    sum(CASE WHEN d < n THEN ln(1 - d / n) ELSE 0 END) OVER w AS lg,
+    sum(CASE WHEN d < n THEN 0 ELSE 1 END) OVER w AS zero,
+    sum(CASE WHEN d < n THEN d / (n * (n - d)) ELSE 0 END) OVER w AS g
+  FROM _r WINDOW w AS (PARTITION BY factor, level ORDER BY t)
+)
+SELECT factor, CAST(level AS INTEGER) AS level, CAST(t AS INTEGER) AS t,
+       CAST(n AS BIGINT) AS at_risk, CAST(d AS BIGINT) AS events,
+       CASE WHEN zero > 0 THEN 0.0 ELSE exp(lg) END AS survival,
+       CASE WHEN zero > 0 THEN 0.0 WHEN lg = 0 THEN 1.0
+            ELSE pow(exp(lg), exp(1.959964 * sqrt(g) / abs(lg))) END AS lower,
+       CASE WHEN zero > 0 THEN 0.0 WHEN lg = 0 THEN 1.0
+            ELSE pow(exp(lg), exp(-1.959964 * sqrt(g) / abs(lg))) END AS upper
+FROM _k
+"""
+
+LOGRANK_TWO_GROUPS = f"""
+WITH {SURVIVAL_CTE},
+_c AS (SELECT factor, duration AS t, count(*) AS rows, sum(event) AS d,
+              count(*) FILTER (WHERE level = 1) AS rows1,
+              sum(CASE WHEN level = 1 THEN event ELSE 0 END) AS d1
+       FROM stacked GROUP BY ALL),
+_r AS (SELECT *, CAST(sum(rows) OVER (PARTITION BY factor ORDER BY t DESC) AS DOUBLE) AS n,
+              CAST(sum(rows1) OVER (PARTITION BY factor ORDER BY t DESC) AS DOUBLE) AS n1 FROM _c),
+_s AS (SELECT factor, CAST(sum(d1) AS DOUBLE) AS observed, sum(d * n1 / n) AS expected,
+              sum(CASE WHEN n > 1 THEN d * (n - d) / (n - 1) * (n1 / n) * (1 - n1 / n) ELSE 0 END) AS v
+       FROM _r GROUP BY factor)
+SELECT factor, observed, expected, pow(observed - expected, 2) / v AS chi2,
+       {erfc_sql('sqrt(pow(observed - expected, 2) / v / 2.0)')} AS p
+FROM _s
+"""
+
+MANN_WHITNEY = f"""
+WITH {SURVIVAL_CTE},
+_q AS (SELECT quantile_cont(age, 0.25) AS a1, quantile_cont(age, 0.75) AS a3 FROM surv),
+_pool AS (
+  SELECT factor AS comparison, CASE WHEN level = 0 THEN 1 ELSE 2 END AS grp, duration AS v FROM stacked
+  UNION ALL
+  SELECT 'age_quartile', CASE WHEN age <= a1 THEN 1 ELSE 2 END, duration FROM surv, _q
+  WHERE age <= a1 OR age > a3
+),
+_c AS (SELECT comparison, v, count(*) FILTER (WHERE grp = 1) AS c1, count(*) AS c FROM _pool GROUP BY ALL),
+_m AS (SELECT *, sum(c) OVER (PARTITION BY comparison ORDER BY v) - c + (c + 1) / 2.0 AS mid FROM _c),
+_g AS (SELECT comparison, CAST(sum(c1) AS DOUBLE) AS n1, CAST(sum(c) - sum(c1) AS DOUBLE) AS n2,
+              sum(c1 * mid) AS r1, sum(CAST(c AS DOUBLE) * c * c - c) AS ties FROM _m GROUP BY comparison),
+_z AS (SELECT *, r1 - n1 * (n1 + 1) / 2 AS u,
+              sqrt(n1 * n2 / 12 * (n1 + n2 + 1 - ties / ((n1 + n2) * (n1 + n2 - 1)))) AS sigma FROM _g)
+SELECT comparison, CAST(n1 AS BIGINT) AS n1, CAST(n2 AS BIGINT) AS n2, u,
+       (abs(u - n1 * n2 / 2) - 0.5) / sigma AS z,
+       least(1.0, {erfc_sql('((abs(u - n1 * n2 / 2) - 0.5) / sigma) / sqrt(2.0)')}) AS p
+FROM _z
+"""
