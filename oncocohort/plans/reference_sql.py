@@ -527,3 +527,84 @@ SELECT comparison, CAST(n1 AS BIGINT) AS n1, CAST(n2 AS BIGINT) AS n2, u,
        least(1.0, {erfc_sql('((abs(u - n1 * n2 / 2) - 0.5) / sigma) / sqrt(2.0)')}) AS p
 FROM _z
 """
+
+_PANEL_COLUMNS = ("age", "months", "size", "in_situ_malignant_total", "benign_tumors_total", "sex",
+                  "hispanic", "married", "first_primary", "polyposis", "scope", "radiation", "chemo",
+                  "y5", "no_surgery")
+
+PANEL_CTE = COHORT_REC_CTE + f""",
+panel AS ({_PANEL_SELECT}),
+panel_long AS (UNPIVOT panel ON {', '.join(_PANEL_COLUMNS)} INTO NAME column_name VALUE x),
+panel_z AS (
+  SELECT diag_year, column_name,
+         CASE WHEN stddev_pop(x) OVER w = 0 THEN 0.0
+              ELSE (x - avg(x) OVER w) / stddev_pop(x) OVER w END AS z
+  FROM panel_long WINDOW w AS (PARTITION BY column_name)
+),
+rates AS (SELECT diag_year, 100.0 * count(*) FILTER (WHERE y5 = 1) / count(*) AS rate
+          FROM cohort GROUP BY diag_year)
+"""
+
+SURVIVAL_RATE_TREND = f"""
+WITH {PANEL_CTE}
+SELECT CASE WHEN count(*) >= 2 AND regr_sxx(rate, diag_year) > 0 THEN regr_slope(rate, diag_year) END
+         AS slope,
+       CASE WHEN count(*) >= 2 AND regr_sxx(rate, diag_year) > 0 THEN regr_intercept(rate, diag_year) END
+         AS intercept,
+       CASE WHEN count(*) >= 2 AND regr_sxx(rate, diag_year) > 0 AND regr_syy(rate, diag_year) > 0
+            THEN pow(regr_sxy(rate, diag_year), 2) / (regr_sxx(rate, diag_year) * regr_syy(rate, diag_year))
+       END AS r2,
+       count(*) AS years
+FROM rates
+"""
+
+CORRELATION_MATRIX = f"""
+WITH {PANEL_CTE}
+SELECT a.column_name AS col_a, b.column_name AS col_b,
+       CASE WHEN var_pop(a.x) > 0 AND var_pop(b.x) > 0
+            THEN CASE WHEN a.column_name = b.column_name THEN 1.0 ELSE corr(a.x, b.x) END END AS r
+FROM panel_long a JOIN panel_long b ON a.diag_year = b.diag_year
+GROUP BY a.column_name, b.column_name
+"""
+
+STRONG_CORRELATION_PAIRS = f"""
+WITH {PANEL_CTE},
+_o AS (SELECT * FROM (VALUES {', '.join(f"('{c}', {i})" for i, c in enumerate(_PANEL_COLUMNS))}) v(c, i)),
+_r AS (
+  SELECT a.column_name AS col_a, b.column_name AS col_b,
+         CASE WHEN var_pop(a.x) > 0 AND var_pop(b.x) > 0 THEN corr(a.x, b.x) END AS r
+  FROM panel_long a JOIN panel_long b ON a.diag_year = b.diag_year
+  GROUP BY a.column_name, b.column_name
+)
+SELECT col_a, col_b, r,
+       CASE WHEN r < -0.8 THEN 'below -0.8' WHEN r > 0.8 THEN 'above 0.8'
+            WHEN r IS NOT NULL THEN 'between' END AS band
+FROM _r JOIN _o oa ON oa.c = col_a JOIN _o ob ON ob.c = col_b WHERE oa.i < ob.i
+"""
+
+STANDARDIZE_PANEL = f"WITH {PANEL_CTE} SELECT diag_year, column_name, z FROM panel_z"
+
+VARIANCE_FILTER = f"""
+WITH {PANEL_CTE}
+SELECT column_name, var_pop(z) AS variance, CASE WHEN var_pop(z) > 0.1 THEN 1 ELSE 0 END AS kept
+FROM panel_z GROUP BY column_name
+"""
+
+TARGET_CORRELATIONS = f"""
+WITH {PANEL_CTE},
+_kept AS (SELECT column_name FROM panel_z GROUP BY column_name
+          HAVING var_pop(z) > 0.1 AND column_name NOT IN ('y5', 'months'))
+SELECT z.column_name, CASE WHEN var_pop(z.z) > 0 AND var_pop(r.rate) > 0 THEN corr(z.z, r.rate) END AS r
+FROM panel_z z JOIN _kept USING (column_name) JOIN rates r USING (diag_year)
+GROUP BY z.column_name
+"""
+
+ORDERED_FOLDS = f"""
+WITH {PANEL_CTE},
+_i AS (SELECT diag_year, row_number() OVER (ORDER BY diag_year) - 1 AS idx,
+              count(*) OVER () // 5 AS q, count(*) OVER () % 5 AS r FROM rates)
+SELECT CAST(diag_year AS INTEGER) AS diag_year,
+       CAST(CASE WHEN idx < (q + 1) * r THEN idx // (q + 1)
+                 ELSE r + (idx - (q + 1) * r) // greatest(q, 1) END AS INTEGER) AS fold
+FROM _i
+"""
