@@ -608,3 +608,65 @@ SELECT CAST(diag_year AS INTEGER) AS diag_year,
                  ELSE r + (idx - (q + 1) * r) // greatest(q, 1) END AS INTEGER) AS fold
 FROM _i
 """
+
+INGEST_TUMOR_RECORDS = """
+WITH _v AS (
+  SELECT t.batch_id,
+    CASE WHEN NOT (t.age_text IS NULL OR regexp_full_match(t.age_text, '[0-9]{2} years')
+                   OR t.age_text = '90+ years') THEN 'age_text'
+         WHEN NOT (t.survival_months IS NULL OR regexp_full_match(t.survival_months, '[0-9]{4}')
+                   OR t.survival_months = 'Unknown') THEN 'survival_months'
+         WHEN NOT (t.diag_year IS NULL OR t.diag_year BETWEEN 1973 AND 2025) THEN 'diag_year'
+         WHEN g.registry_code IS NULL THEN 'registry_code' END AS reason
+  FROM tumor_records t LEFT JOIN (SELECT DISTINCT registry_code FROM registries) g
+    ON g.registry_code = t.registry_code
+)
+SELECT batch_id, count(*) FILTER (WHERE reason IS NULL) AS landed,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined
+FROM _v GROUP BY batch_id
+"""
+
+_LATEST_UPDATES_CTE = """
+_u AS (SELECT * FROM followup_updates QUALIFY row_number() OVER (PARTITION BY update_id) = 1),
+_lv AS (SELECT patient_id, vital_status FROM _u WHERE vital_status IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY reported_at DESC, update_id DESC) = 1),
+_lm AS (SELECT patient_id, CAST(survival_months AS INTEGER) AS m FROM _u
+        WHERE regexp_full_match(survival_months, '[0-9]{4}')
+        QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY reported_at DESC, update_id DESC) = 1),
+_agg AS (SELECT patient_id, max(reported_at) AS last_reported_at, count(DISTINCT update_id) AS updates
+         FROM _u GROUP BY patient_id)
+"""
+
+APPLY_FOLLOWUP_UPDATES = f"""
+WITH {_LATEST_UPDATES_CTE},
+_base AS (
+  SELECT patient_id, vital_status,
+         CASE WHEN regexp_full_match(survival_months, '[0-9]{{4}}') THEN CAST(survival_months AS INTEGER) END AS m
+  FROM tumor_records
+  QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY received_at, record_id) = 1
+)
+SELECT b.patient_id, coalesce(_lv.vital_status, b.vital_status) AS vital_status,
+       CAST(coalesce(_lm.m, b.m) AS INTEGER) AS survival_months, _agg.last_reported_at,
+       coalesce(_agg.updates, 0) AS updates
+FROM _base b LEFT JOIN _lv USING (patient_id) LEFT JOIN _lm USING (patient_id)
+LEFT JOIN _agg USING (patient_id)
+"""
+
+STREAM_FOLLOWUP_STATUS = f"""
+WITH {_LATEST_UPDATES_CTE}
+SELECT _agg.patient_id, _lv.vital_status, CAST(_lm.m AS INTEGER) AS survival_months,
+       _agg.last_reported_at, _agg.updates
+FROM _agg LEFT JOIN _lv USING (patient_id) LEFT JOIN _lm USING (patient_id)
+"""
+
+STREAM_RECEIPT_COUNTS = """
+SELECT registry_code,
+       DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER) AS day,
+       count(*) AS records, count(DISTINCT patient_id) AS patients
+FROM tumor_records GROUP BY ALL
+"""
+
+EXPORT_COHORT = f"""
+WITH {COHORT_CTE}
+SELECT CAST(diag_year AS INTEGER) AS diag_year, count(*) AS rows_written FROM cohort GROUP BY diag_year
+"""
