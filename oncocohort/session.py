@@ -53,6 +53,35 @@ def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers (once per context).
+
+    Pandas-backed operators reference helpers of this package; a zip of it is
+    written to the shared folder and added with ``addPyFile``, the usual way to
+    distribute a library to executors.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = os.path.join(shared_dir(spark), "python")
+    os.makedirs(folder, exist_ok=True) if "://" not in folder else None
+    target = os.path.join(folder, f"oncocohort-{os.getpid()}-{id(sc)}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
