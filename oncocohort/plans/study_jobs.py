@@ -17,7 +17,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import job_dir
+from ..operators import describe as D
+from ..operators import survival as SV
+from ..session import cut_lineage, job_dir
 from . import describe_jobs as DJ
 from . import model_jobs as MJ
 from . import survival_jobs as SJ
@@ -92,16 +94,23 @@ def classifier_study(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def survival_study(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cox fit and concordance, then curves, log-rank tests, box summaries and rank tests."""
+    """Cox fit and concordance, then curves, log-rank tests, box summaries and rank tests.
+
+    The survival set is built once and checkpointed; every step reads it.
+    """
+    data = cut_lineage(SJ.survival_data(spark, source_dir))
+    cox_df = cut_lineage(SJ.cox_input(data))
+    fit = SV.cox_fit(cox_df, SJ.COX_COVARIATES)
     return _write_steps(spark, "survival_study", source_dir, {
-        "cox_regression": lambda: SJ.cox_regression(spark, source_dir),
-        "concordance_index": lambda: SJ.concordance_index(spark, source_dir),
-        "risk_table": lambda: SJ.risk_table(spark, source_dir),
-        "kaplan_meier": lambda: SJ.kaplan_meier(spark, source_dir),
-        "logrank_two_groups": lambda: SJ.logrank_two_groups(spark, source_dir),
-        "logrank_multi_group": lambda: SJ.logrank_multi_group(spark, source_dir),
-        "box_summary": lambda: DJ.box_summary(spark, source_dir),
-        "mann_whitney": lambda: SJ.mann_whitney(spark, source_dir),
+        "cox_regression": lambda: fit.summary(spark),
+        "concordance_index": lambda: SJ.concordance_of(cox_df, fit),
+        "risk_table": lambda: SJ.risk_table_of(data),
+        "kaplan_meier": lambda: SV.kaplan_meier(data, SJ.FACTORS),
+        "logrank_two_groups": lambda: SV.logrank_binary(data, SJ.FACTORS),
+        "logrank_multi_group": lambda: SV.logrank_groups(spark, data, "stage"),
+        "box_summary": lambda: D.box_summary(data.withColumnRenamed("duration", "months"),
+                                             "months", ["diag_year"]),
+        "mann_whitney": lambda: SJ.mann_whitney_of(data),
     })
 
 
