@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import describe as D
+from ..operators import features as FE
 from ..operators import survival as SV
+from ..operators import trend as TR
 from ..session import cut_lineage, job_dir
 from . import describe_jobs as DJ
 from . import model_jobs as MJ
@@ -115,17 +117,28 @@ def survival_study(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trend_study(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rate trend, yearly panel, z-scores, variance filter, correlations, elimination, regression."""
+    """Rate trend, yearly panel, z-scores, variance filter, correlations, elimination, regression.
+
+    The yearly panel and rates come from one pass over the cohort; every step
+    reads those one-row-per-year tables.
+    """
+    panel, rates = TJ.trend_inputs(spark, source_dir)
+    z = cut_lineage(FE.standardize(panel, DJ.PANEL_COLUMNS))
+    pts, cols = TJ.points_of(panel, rates)
+    pts = cut_lineage(pts)
+    elimination = TJ.rfe_of(pts, cols)
+    survivors = TJ.survivors_of(elimination)
+    predictions = cut_lineage(TJ.cross_predict_of(pts, survivors))
     return _write_steps(spark, "trend_study", source_dir, {
-        "survival_rate_trend": lambda: TJ.survival_rate_trend(spark, source_dir),
-        "trend_bootstrap_band": lambda: TJ.trend_bootstrap_band(spark, source_dir),
-        "period_panel": lambda: DJ.period_panel(spark, source_dir),
-        "standardize_panel": lambda: TJ.standardize_panel(spark, source_dir),
-        "variance_filter": lambda: TJ.variance_filter(spark, source_dir),
-        "correlation_matrix": lambda: TJ.correlation_matrix(spark, source_dir),
-        "target_correlations": lambda: TJ.target_correlations(spark, source_dir),
-        "recursive_feature_elimination": lambda: TJ.recursive_feature_elimination(spark, source_dir),
-        "linear_regression_ranking": lambda: TJ.linear_regression_ranking(spark, source_dir),
-        "cross_predict": lambda: TJ.cross_predict(spark, source_dir),
-        "regression_metrics": lambda: TJ.regression_metrics(spark, source_dir),
+        "survival_rate_trend": lambda: TR.linear_trend(rates, "diag_year", "rate"),
+        "trend_bootstrap_band": lambda: TJ.bootstrap_band_of(rates),
+        "period_panel": lambda: panel,
+        "standardize_panel": lambda: TJ.standardized_long(z),
+        "variance_filter": lambda: TJ.variance_filter_of(z),
+        "correlation_matrix": lambda: TR.correlation_long(panel, DJ.PANEL_COLUMNS),
+        "target_correlations": lambda: TJ.target_correlations_of(pts, cols),
+        "recursive_feature_elimination": lambda: TJ.rfe_frame(spark, elimination),
+        "linear_regression_ranking": lambda: TJ.ranking_of(spark, pts, survivors),
+        "cross_predict": lambda: predictions,
+        "regression_metrics": lambda: TJ.regression_metrics_of(predictions),
     })

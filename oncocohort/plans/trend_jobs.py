@@ -27,6 +27,18 @@ def yearly_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return outcome_rate(cohort(spark, source_dir), "y5", ["diag_year"])
 
 
+def trend_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The yearly panel and yearly survival rates, both from one pass over the cohort.
+
+    Both are one row per diagnosis year and are checkpointed, so every later
+    step of a trend job reads them instead of the raw records.
+    """
+    from ..operators.describe import outcome_rate
+    coh = cut_lineage(cohort_with_recodes(records(spark, source_dir)))
+    return (cut_lineage(yearly_panel(coh)),
+            cut_lineage(outcome_rate(coh, "y5", ["diag_year"])))
+
+
 def survival_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares trend of the yearly five-year survival percent on diagnosis year."""
     return TR.linear_trend(yearly_rates(spark, source_dir), "diag_year", "rate")
@@ -34,8 +46,11 @@ def survival_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trend_bootstrap_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fitted yearly survival trend with a 95% percentile bootstrap band (1000 draws)."""
-    pts = cut_lineage(yearly_rates(spark, source_dir))
-    out = TR.bootstrap_band(pts, "diag_year", "rate", draws=1000, level=0.95, seed=0)
+    return bootstrap_band_of(cut_lineage(yearly_rates(spark, source_dir)))
+
+
+def bootstrap_band_of(rates: DataFrame) -> DataFrame:
+    out = TR.bootstrap_band(rates, "diag_year", "rate", draws=1000, level=0.95, seed=0)
     return out.select(F.col("diag_year").cast("int"), "fitted", "lower", "upper")
 
 
@@ -67,7 +82,11 @@ def _long(df: DataFrame, columns, value: str) -> DataFrame:
 
 def standardize_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Z-scores (population SD) of every yearly panel column."""
-    return _long(z_panel(spark, source_dir), PANEL_COLUMNS, "z")
+    return standardized_long(z_panel(spark, source_dir))
+
+
+def standardized_long(z: DataFrame) -> DataFrame:
+    return _long(z, PANEL_COLUMNS, "z")
 
 
 def variances(z: DataFrame) -> DataFrame:
@@ -77,7 +96,11 @@ def variances(z: DataFrame) -> DataFrame:
 
 def variance_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Population variance of each z-scored panel column, kept when above 0.1."""
-    v = variances(z_panel(spark, source_dir))
+    return variance_filter_of(z_panel(spark, source_dir))
+
+
+def variance_filter_of(z: DataFrame) -> DataFrame:
+    v = variances(z)
     return v.select("column_name", "variance", (F.col("variance") > 0.1).cast("int").alias("kept"))
 
 
@@ -89,15 +112,21 @@ def kept_columns(z: DataFrame) -> list[str]:
 
 def regression_points(spark: SparkSession, source_dir: str):
     """Z-scored kept panel columns beside the yearly survival rate, one row per year."""
-    z = cut_lineage(z_panel(spark, source_dir))
+    return points_of(*trend_inputs(spark, source_dir))
+
+
+def points_of(panel_df: DataFrame, rates: DataFrame):
+    z = cut_lineage(FE.standardize(panel_df, PANEL_COLUMNS))
     cols = kept_columns(z)
-    rates = yearly_rates(spark, source_dir).select("diag_year", "rate")
-    return z.select("diag_year", *cols).join(rates, "diag_year"), cols
+    return z.select("diag_year", *cols).join(rates.select("diag_year", "rate"), "diag_year"), cols
 
 
 def target_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson r of each kept panel column with the yearly survival percent."""
-    pts, cols = regression_points(spark, source_dir)
+    return target_correlations_of(*regression_points(spark, source_dir))
+
+
+def target_correlations_of(pts: DataFrame, cols) -> DataFrame:
     aggs = []
     for c in cols:
         aggs.append(F.struct(F.lit(c).alias("column_name"),
@@ -125,27 +154,37 @@ def ridge_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     return _coef_frame(spark, cols, w, "intercept", b)
 
 
-def _rfe(spark, source_dir):
-    pts, cols = regression_points(spark, source_dir)
+def rfe_of(pts: DataFrame, cols):
+    """Ridge elimination order of the kept columns: [(column, eliminated_at or None)]."""
     m = TR.Moments.from_row(_moments(pts, cols).first(), len(cols))
-    return pts, cols, TR.rfe(m, cols, RFE_KEEP, RIDGE_ALPHA)
+    return TR.rfe(m, cols, RFE_KEEP, RIDGE_ALPHA)
 
 
 def recursive_feature_elimination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order in which ridge elimination drops panel columns until 15 remain."""
-    _, _, result = _rfe(spark, source_dir)
+    return rfe_frame(spark, rfe_of(*regression_points(spark, source_dir)))
+
+
+def rfe_frame(spark: SparkSession, result) -> DataFrame:
     rows = [(n, e, 1 if e is None else 0) for n, e in result]
     return spark.createDataFrame(rows, "column_name string, eliminated_at int, kept int")
 
 
+def survivors_of(result) -> list[str]:
+    return [n for n, e in result if e is None]
+
+
 def _survivors(spark, source_dir):
-    pts, cols, result = _rfe(spark, source_dir)
-    return pts, [n for n, e in result if e is None]
+    pts, cols = regression_points(spark, source_dir)
+    return pts, survivors_of(rfe_of(pts, cols))
 
 
 def linear_regression_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minimum-norm least squares on the elimination survivors, coefficients ranked by value."""
-    pts, cols = _survivors(spark, source_dir)
+    return ranking_of(spark, *_survivors(spark, source_dir))
+
+
+def ranking_of(spark: SparkSession, pts: DataFrame, cols) -> DataFrame:
     m = TR.Moments.from_row(_moments(pts, cols).first(), len(cols))
     w, _, rank = TR.lstsq_min_norm(m)
     order = sorted(range(len(cols)), key=lambda i: (-w[i], cols[i]))
@@ -161,8 +200,8 @@ def ordered_folds(spark: SparkSession, source_dir: str) -> DataFrame:
         .select(F.col("diag_year").cast("int"), "fold")
 
 
-def _cross_predict(spark, source_dir) -> DataFrame:
-    pts, cols = _survivors(spark, source_dir)
+def cross_predict_of(pts: DataFrame, cols) -> DataFrame:
+    """Out-of-fold predictions: each fold predicted by least squares on the other folds."""
     folds = SM.ordered_folds(pts, "diag_year", 5)
     folds = cut_lineage(folds)
     per_fold = {r["fold"]: TR.Moments.from_row(r, len(cols))
@@ -181,12 +220,15 @@ def _cross_predict(spark, source_dir) -> DataFrame:
 
 def cross_predict(spark: SparkSession, source_dir: str) -> DataFrame:
     """Out-of-fold predictions of yearly survival percent from five contiguous folds of years."""
-    return _cross_predict(spark, source_dir)
+    return cross_predict_of(*_survivors(spark, source_dir))
 
 
 def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-fold and pooled MSE and R squared of the out-of-fold predictions, and the mean fold R squared."""
-    cp = _cross_predict(spark, source_dir)
+    return regression_metrics_of(cross_predict_of(*_survivors(spark, source_dir)))
+
+
+def regression_metrics_of(cp: DataFrame) -> DataFrame:
     err = F.pow(F.col("actual") - F.col("predicted"), 2)
     g = cp.rollup("fold").agg(F.avg(err).alias("mse"), F.sum(err).alias("sse"),
                               F.sum(F.col("actual") * F.col("actual")).alias("syy"),
@@ -198,4 +240,3 @@ def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     mean = rows.filter(F.col("fold") >= 0).agg(F.avg("r2").alias("r2")).select(
         F.lit(-2).alias("fold"), F.lit(None).cast("double").alias("mse"), "r2")
     return rows.unionByName(mean)
-
