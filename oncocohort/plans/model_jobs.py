@@ -80,10 +80,15 @@ def align_test_levels(spark: SparkSession, source_dir: str) -> DataFrame:
 def balanced_training(spark: SparkSession, source_dir: str, fit_on: str = "all"):
     """SMOTE-balanced training rows (row_id, is_synthetic, y5, features), test rows and encoder."""
     enc_df, enc = prepared(spark, source_dir, fit_on)
+    balanced, test = balance_split(enc_df)
+    return balanced, test, enc
+
+
+def balance_split(enc_df: DataFrame):
+    """Balanced training rows and the untouched test rows of an encoded, split cohort."""
     train = enc_df.filter(F.col("is_test") == 0)
     test = enc_df.filter(F.col("is_test") == 1)
-    balanced = cut_lineage(smote(train, "y5", "patient_id", "features", k=5, seed=SEED))
-    return balanced, test, enc
+    return cut_lineage(smote(train, "y5", "patient_id", "features", k=5, seed=SEED)), test
 
 
 def smote_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,7 +188,10 @@ def importances(spark: SparkSession, source_dir: str):
 
 def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Boosted-tree importance of every encoded feature, ranked, with those above 0.05 marked."""
-    names, imp = importances(spark, source_dir)
+    return importance_frame(spark, *importances(spark, source_dir))
+
+
+def importance_frame(spark: SparkSession, names, imp) -> DataFrame:
     order = sorted(range(len(names)), key=lambda i: (-imp[i], names[i]))
     rows = [(names[i], float(imp[i]), r + 1, int(imp[i] > 0.05)) for r, i in enumerate(order)]
     return spark.createDataFrame(rows, "feature string, importance double, rank int, highlight int")
@@ -241,7 +249,10 @@ def evaluate_feature_subsets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cross_validated_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five-fold accuracy of the random forest on training rows (balanced inside each fold)."""
-    enc_df, _ = prepared(spark, source_dir)
+    return cv_accuracy_of(spark, prepared(spark, source_dir)[0])
+
+
+def cv_accuracy_of(spark: SparkSession, enc_df: DataFrame) -> DataFrame:
     train = SM.stratified_folds(enc_df.filter(F.col("is_test") == 0), "y5", "patient_id", 5, SPLIT_SEED)
     train = cut_lineage(train)
     accs = []
@@ -260,8 +271,12 @@ def cross_validated_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six classifiers trained on the same balanced rows, compared on the same test rows."""
     balanced, test, _ = balanced_training(spark, source_dir)
+    return compare_of(balanced, test)
+
+
+def compare_of(balanced: DataFrame, test: DataFrame, gbt=None) -> DataFrame:
     scored = {
-        "boosted_trees": CL.score_model(_gbt(balanced), test),
+        "boosted_trees": CL.score_model(gbt if gbt is not None else _gbt(balanced), test),
         "random_forest": CL.score_model(CL.fit_random_forest(balanced, "y5", seed=SEED), test),
         "neural_net": _network(balanced).score(test),
         "knn": CL.knn_scores(test, balanced, "y5", 5, "patient_id", "row_id").drop("prediction"),
@@ -280,7 +295,10 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pca_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """First three principal-component scores of the test rows' encoded features, with the label."""
-    enc_df, _ = prepared(spark, source_dir)
+    return pca_of(prepared(spark, source_dir)[0])
+
+
+def pca_of(enc_df: DataFrame) -> DataFrame:
     test = enc_df.filter(F.col("is_test") == 1)
     mean, axes, _ = principal_axes(test, 3)
     return test.select("patient_id", *[project("features", mean, axes[:, j]).alias(f"pc{j + 1}")

@@ -86,12 +86,20 @@ def build_series_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def classifier_study(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cross-validate the forest, then refit and compare every classifier on one split."""
+    """Cross-validate the forest, then refit and compare every classifier on one split.
+
+    The encoded cohort, its balanced training rows and the boosted-tree fit are
+    built once and shared by the steps.
+    """
+    enc_df, enc = MJ.prepared(spark, source_dir)
+    balanced, test = MJ.balance_split(enc_df)
+    gbt = MJ._gbt(balanced)
     return _write_steps(spark, "classifier_study", source_dir, {
-        "cross_validated_accuracy": lambda: MJ.cross_validated_accuracy(spark, source_dir),
-        "compare_models": lambda: MJ.compare_models(spark, source_dir),
-        "feature_importances": lambda: MJ.feature_importances(spark, source_dir),
-        "pca_scores": lambda: MJ.pca_scores(spark, source_dir),
+        "cross_validated_accuracy": lambda: MJ.cv_accuracy_of(spark, enc_df),
+        "compare_models": lambda: MJ.compare_of(balanced, test, gbt),
+        "feature_importances": lambda: MJ.importance_frame(spark, enc.names,
+                                                           gbt.featureImportances.toArray()),
+        "pca_scores": lambda: MJ.pca_of(enc_df),
     })
 
 
