@@ -35,9 +35,9 @@ BLOCK_ROWS = 2048
 def _local_topk(k: int, qkey: str, ckey: str):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame({"query_id": pd.Series([], "int64"),
-                                 "neighbour_id": pd.Series([], "int64"),
-                                 "d2": pd.Series([], "float64")})
+            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"),
+                                 "neighbour_id": pd.Series([], dtype="int64"),
+                                 "d2": pd.Series([], dtype="float64")})
         qx = np.stack(q["_f"].to_numpy()).astype(np.float64)
         cx = np.stack(c["_f"].to_numpy()).astype(np.float64)
         qid = q[qkey].to_numpy(np.int64)

@@ -63,7 +63,8 @@ def build_model_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     train_rows = _wide(balanced.withColumn("is_test", F.lit(0).cast("int")), enc.names, keep,
                        ["row_id", "is_synthetic", "is_test", "y5"])
     test_rows = _wide(test.select(F.col("patient_id").cast("long").alias("row_id"),
-                                  F.lit(0).alias("is_synthetic"), F.col("is_test").cast("int").alias("is_test"), "y5", "features"),
+                                  F.lit(0).alias("is_synthetic"),
+                                  F.col("is_test").cast("int").alias("is_test"), "y5", "features"),
                       enc.names, keep, ["row_id", "is_synthetic", "is_test", "y5"])
     path = os.path.join(job_dir(spark, "model_matrix", source_dir), "matrix")
     train_rows.unionByName(test_rows, allowMissingColumns=False).write.mode("overwrite").parquet(path)

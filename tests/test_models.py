@@ -7,6 +7,7 @@ lone far point, so tie-breaking and degenerate variances are exercised.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +144,14 @@ def test_gaussian_naive_bayes_matches_numpy(spark):
     want = 1.0 / (1.0 + np.exp(logp[0] - logp[1]))
     for i in range(50):
         assert got[i] == pytest.approx(want[i], rel=1e-6, abs=1e-12)
+
+
+def test_knn_block_task_handles_an_empty_side():
+    run = NB._local_topk(3, "patient_id", "_ckey")
+    q = pd.DataFrame({"patient_id": pd.Series([1, 2], dtype="int64"),
+                      "_f": [np.array([0.0, 1.0]), np.array([2.0, 3.0])]})
+    empty_c = pd.DataFrame({"_ckey": pd.Series([], dtype="int64"), "_f": pd.Series([], dtype=object)})
+    for out in (run(q, empty_c), run(q.iloc[0:0], empty_c)):
+        assert out.empty
+        assert list(out.columns) == ["query_id", "neighbour_id", "d2"]
+        assert str(out["query_id"].dtype) == "int64" and str(out["d2"].dtype) == "float64"
