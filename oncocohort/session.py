@@ -10,11 +10,12 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
-_LOCAL_ROOTS: dict[int, str] = {}
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -24,13 +25,13 @@ def shared_dir(spark: SparkSession) -> str:
     local mode, a new folder is made and set, so later calls agree.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get(_CHECKPOINT_KEY, None) or _LOCAL_ROOTS.get(id(sc))
+    root = sc.getConf().get(_CHECKPOINT_KEY, None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a shared folder for this cluster")
         root = tempfile.mkdtemp(prefix="oncocohort-")
-        _LOCAL_ROOTS[id(sc)] = root
+        _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "checkpoints"))
     return root
@@ -40,9 +41,10 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for one job's own tables, keyed by the inputs it reads.
 
     Two runs over the same input share the folder (so reruns are idempotent);
-    runs over different inputs never mix.
+    runs over different inputs never mix.  Inputs are compared by their full
+    file-system path, so the working directory of a rerun does not matter.
     """
-    tag = hashlib.sha1("|".join(os.path.abspath(i) for i in inputs).encode()).hexdigest()[:12]
+    tag = hashlib.sha1("|".join(qualified(spark, i) for i in inputs).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "tables", f"{job}-{tag}")
 
 
@@ -53,25 +55,21 @@ def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the session's Python workers (once per context).
+    """Make this package importable in the session's Python workers (once per application).
 
-    Pandas-backed operators reference helpers of this package; a zip of it is
-    written to the shared folder and added with ``addPyFile``, the usual way to
-    distribute a library to executors.
+    Pandas-backed operators reference helpers of this package.  A zip of it is
+    built beside the Spark driver and handed to ``addPyFile``, which serves it to
+    every executor, whatever file system the shared folder lies on.
     """
-    import zipfile
-
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    folder = os.path.join(shared_dir(spark), "python")
-    os.makedirs(folder, exist_ok=True) if "://" not in folder else None
-    target = os.path.join(folder, f"oncocohort-{os.getpid()}-{id(sc)}.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="oncocohort-zip-"), "oncocohort.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg):
             for f in files:
@@ -79,7 +77,7 @@ def ship_library(spark: SparkSession) -> None:
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -88,6 +86,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme, authority and working directory filled in."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    default = hadoop.FileSystem.getDefaultUri(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop.Path(path).makeQualified(default, hadoop.Path(os.getcwd())).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     fs, p = _fs(spark, path)
