@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,11 +43,20 @@ def row_key(*columns: str) -> list[Column]:
 
 
 def per_text(function: Callable, returns: str, text: Column) -> Column:
-    """Apply a function of one text to a column, in Arrow batches of bounded size."""
+    """Apply a function of one text to a column, in Arrow batches of bounded size.
 
-    @F.pandas_udf(returns)
+    For a struct result, given as "struct<name:type,...>" of flat types or arrays of
+    them, the function returns a tuple in the order of the fields.
+    """
+    kind = T._parse_datatype_string(returns)
+
+    @F.pandas_udf(kind)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([function(t) for t in texts], dtype="int64" if returns == "long" else "object")
+            found = [function(t) for t in texts]
+            if isinstance(kind, T.StructType):
+                yield pd.DataFrame(found, columns=kind.names)
+            else:
+                yield pd.Series(found, dtype="int64" if returns == "long" else "object")
 
     return run(text)
