@@ -42,6 +42,11 @@ def row_key(*columns: str) -> list[Column]:
         F.xxhash64(text_or_empty(columns[-1]))]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Use a value several times, or inside the lambda of an array function, but work it out once."""
+    return F.element_at(F.transform(F.array(value), body), F.lit(1))
+
+
 def per_text(function: Callable, returns: str, text: Column) -> Column:
     """Apply a function of one text to a column, in Arrow batches of bounded size.
 

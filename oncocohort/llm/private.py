@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .common import row_key, table, text_or_empty
+from .common import let, row_key, table, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
 #: Possessive forms of the plain patterns: a match starts where a run starts or the last match ended.
@@ -88,16 +88,16 @@ def known_spans(text: Column, kind: str) -> Column:
 
 def identifiers(text: Column, spans: Column) -> Column:
     """Identifier-like tokens with their lexical pattern and the kind of a span that they overlap."""
-    def describe(m: Column) -> Column:
+    def describe(m: Column, known: Column) -> Column:
         shape = F.translate(F.regexp_replace(F.rtrim(m["value"], F.lit(".,;:)\"'")), "[0-9]", "9"),
                             "bcdefghijklmnopqrstuvwxyz", "a" * 25)
         word = F.lower(F.regexp_extract(F.right(m["before"], F.lit(CONTEXT_CHARS)), r"(\S+)\s+$", 1))
-        inside = F.filter(spans, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"]))
+        inside = F.filter(known, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"]))
         return F.struct(F.concat_ws(" ", word, F.regexp_replace(shape, "a+", "a")).alias("pattern"),
                         F.xxhash64(m["value"]).alias("token"), m["start"].alias("start"),
                         (m["start"] + F.length(F.rtrim(m["value"], F.lit(".,;:)\"'")))).alias("end"),
                         F.try_element_at(inside, F.lit(1))["kind"].alias("kind"))
-    return F.transform(matches(text, IDENTIFIER), describe)
+    return let(spans, lambda known: F.transform(matches(text, IDENTIFIER), lambda m: describe(m, known)))
 
 
 def find_known(docs: DataFrame, *keep: str) -> DataFrame:

@@ -19,27 +19,20 @@ fingerprints.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import text_or_empty
+from .common import let, text_or_empty
 
 PARAGRAPH = r"[^.!?\n]{1,120}+[.!?\n]*+|[.!?\n]++"
 PARTS = 3
 CELLS = (24, 120, 240)
 PEEL_ROUNDS = 24
-COMPARED = 64
+COMPARED = 96
 CHECK_BITS = 16
 _CHECK = (1 << CHECK_BITS) - 1
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Use a value several times but work it out once."""
-    return F.element_at(F.transform(F.array(value), body), F.lit(1))
-
-
 def _check(digest: Column) -> Column:
     return F.xxhash64(F.shiftrightunsigned(digest, CHECK_BITS)).bitwiseAND(F.lit(_CHECK).cast("long"))
 
@@ -76,10 +69,10 @@ def _add_up(entries: Column) -> Column:
     def join(e: Column) -> Column:
         starts = F.filter(F.sequence(F.lit(1), F.size(e)), lambda i: (i == 1) | (
             F.get(e, i - 1)["at"] != F.get(e, i - 2)["at"]))
-        return _let(starts, lambda at: F.transform(at, lambda i, k: total(
+        return let(starts, lambda at: F.transform(at, lambda i, k: total(
             F.slice(e, i, F.coalesce(F.get(at, k + 1), F.size(e) + 1) - i))))
 
-    cells = F.when(F.size(entries) > 0, _let(F.sort_array(entries), join)).otherwise(entries)
+    cells = F.when(F.size(entries) > 0, let(F.sort_array(entries), join)).otherwise(entries)
     return F.filter(cells, lambda c: (c["n"] != 0) | (c["key"] != 0))
 
 
@@ -104,7 +97,7 @@ def recover(difference: Column, cells: Column) -> Column:
 
     def step(state: Column, _: Column) -> Column:
         stopped = F.struct(state["left"].alias("left"), state["found"].alias("found"), F.lit(False).alias("open"))
-        return F.when(~state["open"], state).otherwise(_let(single(state["left"]), lambda found: F.when(
+        return F.when(~state["open"], state).otherwise(let(single(state["left"]), lambda found: F.when(
             F.size(found) == 0, stopped).otherwise(remove(state, found))))
 
     start = F.struct(difference.alias("left"), none.alias("found"), F.lit(True).alias("open"))
@@ -139,13 +132,13 @@ def add_likeness(rows: DataFrame, before: str, after: str, output: str) -> DataF
     Should even the largest sketch fail, the share counts as 0: more differs than it can hold.
     """
     one_in = F.greatest(F.lit(1), F.ceil((F.size(before) + F.size(after)) / COMPARED))
-    rows = rows.withColumn("_one_in", one_in)
-    rows = rows.withColumns({new: F.filter(old, lambda d: F.pmod(
-        F.shiftrightunsigned(d, CHECK_BITS), F.col("_one_in")) == 0) for new, old in (("_left", before), ("_right", after))})
+    thinned = {new: let(one_in, lambda n: F.filter(old, lambda d: F.pmod(F.shiftrightunsigned(d, CHECK_BITS), n) == 0))
+               for new, old in (("_left", before), ("_right", after))}
+    rows = rows.withColumns(thinned)
     changed, total = F.size("_changed"), F.size("_left") + F.size("_right")
     share = F.when(total == 0, 1.0).when(F.col("_changed").isNull(), 0.0).otherwise((total - changed) / (total + changed))
     return changed_paragraphs(rows, "_left", "_right", "_changed").withColumn(output, share).drop(
-        "_one_in", "_left", "_right", "_changed")
+        "_left", "_right", "_changed")
 
 
 def written(cells: Column) -> Column:
