@@ -8,7 +8,8 @@ they share.  Cells with a single digest left give it away, which frees further c
 until the differing digests are all recovered.  When that stops short, it is tried
 again with a larger sketch.
 
-All work is DataFrame functions on one row, so nothing is shuffled.  Texts beyond a
+All work is DataFrame functions on one row, so nothing is shuffled; the digests are
+written to the shared folder once, for each is used by several sketches.  Texts beyond a
 few hundred paragraphs are compared by a fixed fraction of their digests, chosen by
 hash and so the same in both versions; this keeps the work in proportion to length.
 
@@ -22,13 +23,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .common import let, text_or_empty
 
 PARAGRAPH = r"[^.!?\n]{1,120}+[.!?\n]*+|[.!?\n]++"
 PARTS = 3
 CELLS = (24, 120, 240)
 PEEL_ROUNDS = 24
-COMPARED = 96
+COMPARED = 64
 CHECK_BITS = 16
 _CHECK = (1 << CHECK_BITS) - 1
 
@@ -155,9 +157,9 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     edited text) and near_next (of text and next_text).
     """
     texts = {"text": "_a", "edited": "_b", "next_text": "_c"}
-    cut = docs.select("doc_id", F.length(text_or_empty()).cast("long").alias("n_chars"),
+    cut = cut_lineage(docs.select("doc_id", F.length(text_or_empty()).cast("long").alias("n_chars"),
                       F.sha2(text_or_empty("edited"), 256).alias("edited_sha256"),
-                      *[paragraph_digests(text_or_empty(t)).alias(d) for t, d in texts.items()])
+                      *[paragraph_digests(text_or_empty(t)).alias(d) for t, d in texts.items()]))
     cells = F.lit(CELLS[0])
     marked = cut.withColumns({"fingerprint": written(sketch(F.col("_a"), cells)),
                               "edited_fingerprint": written(sketch(F.col("_b"), cells))})
