@@ -15,8 +15,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 1000
-
 
 @dataclass
 class FeatureSpec:
@@ -78,21 +76,15 @@ def fit_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float,
     return {c: (float(row[f"lo_{c}"]), float(row[f"hi_{c}"])) for c in columns}
 
 
-def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
-    """Distinct non-null values of each column, sorted in the column's own type."""
+def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """Distinct non-null values of each column, sorted in the column's own type.
+
+    Levels compare exactly: values that differ only in case stay apart.
+    """
     if not columns:
         return {}
     row = df.agg(*[F.array_sort(F.collect_set(F.col(c))).alias(c) for c in columns]).first()
-    out = {}
-    for c in columns:
-        vals = list(row[c] or [])
-        if len(vals) > max_levels:
-            raise ValueError(f"column {c} has {len(vals)} levels, more than {max_levels}")
-        names = [level_text(v).lower() for v in vals]
-        if len(set(names)) != len(names):
-            raise ValueError(f"column {c} has levels that differ only in case")
-        out[c] = vals
-    return out
+    return {c: list(row[c] or []) for c in columns}
 
 
 def fit_encoder(df: DataFrame, spec: FeatureSpec = COHORT_FEATURES) -> Encoder:

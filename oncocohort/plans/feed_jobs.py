@@ -17,7 +17,7 @@ from ..operators import recode as R
 from ..session import job_dir
 from ..sources import landing as L
 from ..sources.status import PatientStatusTable, latest_status, merge_with_base
-from ..sources.tables import read_table
+from ..sources.tables import read_table, stream_location
 from ..streaming.followups import run_status_stream, status_table
 from ..streaming.receipts import receipt_counts, run_receipt_stream
 
@@ -59,7 +59,8 @@ def apply_followup_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_followup_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream follow-ups into the status table; the current status of every updated patient."""
     root = job_dir(spark, "followup_stream", source_dir)
-    q = run_status_stream(spark, source_dir, root, pattern="followup_updates.parquet")
+    folder, pattern = stream_location(spark, source_dir, "followup_updates")
+    q = run_status_stream(spark, folder, root, pattern=pattern)
     q.awaitTermination()
     latest = status_table(spark, root).latest()
     return latest.select("patient_id", "vital_status", F.col("survival_months").cast("int"),
@@ -69,7 +70,8 @@ def stream_followup_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_receipt_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream tumor records into per-registry, per-day receipt counts (late arrivals included)."""
     root = job_dir(spark, "receipt_stream", source_dir)
-    q = run_receipt_stream(spark, source_dir, root, pattern="tumor_records.parquet")
+    folder, pattern = stream_location(spark, source_dir, "tumor_records")
+    q = run_receipt_stream(spark, folder, root, pattern=pattern)
     q.awaitTermination()
     return receipt_counts(spark, root)
 

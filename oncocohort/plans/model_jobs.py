@@ -276,12 +276,12 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def compare_of(balanced: DataFrame, test: DataFrame, gbt=None) -> DataFrame:
     scored = {
-        "boosted_trees": CL.score_model(gbt if gbt is not None else _gbt(balanced), test),
-        "random_forest": CL.score_model(CL.fit_random_forest(balanced, "y5", seed=SEED), test),
-        "neural_net": _network(balanced).score(test),
-        "knn": CL.knn_scores(test, balanced, "y5", 5, "patient_id", "row_id").drop("prediction"),
-        "adaboost": _adaboost(balanced).score(test),
-        "naive_bayes": CL.GaussianNB.fit(balanced).score(test),
+        "train_boosted_trees": CL.score_model(gbt if gbt is not None else _gbt(balanced), test),
+        "train_random_forest": CL.score_model(CL.fit_random_forest(balanced, "y5", seed=SEED), test),
+        "train_neural_net": _network(balanced).score(test),
+        "knn_classifier": CL.knn_scores(test, balanced, "y5", 5, "patient_id", "row_id").drop("prediction"),
+        "train_adaboost": _adaboost(balanced).score(test),
+        "gaussian_naive_bayes": CL.GaussianNB.fit(balanced).score(test),
     }
     parts = [cut_lineage(df.withColumn("model", F.lit(name))) for name, df in scored.items()]
     allp = parts[0]

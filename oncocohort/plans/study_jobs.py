@@ -33,6 +33,19 @@ def _column_name(feature: str) -> str:
     return re.sub(r"[^0-9A-Za-z_]", "_", feature)
 
 
+def _column_names(features: list[str]) -> list[str]:
+    """A column name for each feature; names that Parquet readers could not tell apart get a number."""
+    names, used = [], set()
+    for feature in features:
+        name = base = _column_name(feature)
+        number = 2
+        while name.lower() in used:
+            name, number = f"{base}_{number}", number + 1
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def _write_steps(spark: SparkSession, job: str, source_dir: str,
                  steps: dict[str, Callable[[], DataFrame]]) -> DataFrame:
     """Compute and write each step in order; the manifest of what was written."""
@@ -46,7 +59,8 @@ def _write_steps(spark: SparkSession, job: str, source_dir: str,
 
 
 def _wide(df: DataFrame, names: list[str], idx: list[int], keep: list[str]) -> DataFrame:
-    return df.select(*keep, *[F.col("features")[i].alias(_column_name(names[i])) for i in idx])
+    columns = _column_names([names[i] for i in idx])
+    return df.select(*keep, *[F.col("features")[i].alias(c) for i, c in zip(idx, columns)])
 
 
 def build_model_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import is_folder
+
 S, L, I, TS = T.StringType(), T.LongType(), T.IntegerType(), T.TimestampType()
 
 
@@ -65,6 +67,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(source_dir, name))
 
 
+def stream_location(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern under which a table's files arrive, be it one file or a folder of parts."""
+    path = table_path(source_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (source_dir, f"{name}.parquet")
+
+
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a raw CSV extract with a header.
 

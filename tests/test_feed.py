@@ -118,3 +118,24 @@ def test_build_cohort_table(spark, sf001):
     assert len(out.columns) == 29
     assert out.count() == J.C.membership(read_table(spark, sf001, "tumor_records")).count()
     assert out.dropna().count() == out.count()
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    from oncocohort.plans import feed_jobs
+
+    for name in ("followup_updates", "tumor_records"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (feed_jobs.stream_followup_status, feed_jobs.stream_receipt_counts):
+        one_file, folder = job(spark, sf0001), job(spark, str(tmp_path))
+        assert folder.count() == one_file.count() > 0
+        assert folder.exceptAll(one_file).count() == 0
+
+
+def test_levels_compare_exactly_and_have_no_limit(spark):
+    from oncocohort.operators.features import fit_levels
+    from oncocohort.plans.study_jobs import _column_names
+
+    rows = [("White",), ("WHITE",), (None,)] + [(f"level {i}",) for i in range(1500)]
+    levels = fit_levels(spark.createDataFrame(rows, "race string"), ["race"])["race"]
+    assert len(levels) == 1502 and {"White", "WHITE"} <= set(levels)
+    assert _column_names(["race=White", "race=WHITE", "race-White"]) == ["race_White", "race_WHITE_2", "race_White_3"]
