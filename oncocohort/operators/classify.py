@@ -3,10 +3,10 @@
 Boosted trees and random forests are MLlib estimators.  Gaussian naive Bayes
 is one grouped aggregate (class priors, means and population variances) plus a
 scoring expression.  Discrete AdaBoost (SAMME) drives MLlib decision trees
-with per-row weights; the weighted rows are persisted each round and
-checkpointed into the shared folder every few rounds, so lineage stays short
-and a lost executor recomputes at most a few rounds.  The k-nearest-neighbour
-classifier is the exact neighbour join plus an average.
+with per-row weights; every round checkpoints the rows with their weights into
+the shared folder, so each plan starts at a stored table and a lost executor
+recomputes at most one round.  The k-nearest-neighbour classifier is the exact
+neighbour join plus an average.
 """
 
 from __future__ import annotations
@@ -20,30 +20,30 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import cut_lineage
 from .neighbors import knn_join
 
 
-ROWS_PER_PARTITION = 50_000
+ROWS_PER_PARTITION = 8_192
 
 
 def with_vector(df: DataFrame, features: str = "features", out: str = "fv") -> DataFrame:
     return df.withColumn(out, array_to_vector(F.col(features)))
 
 
-def training_input(df: DataFrame, label: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Vectorised training rows, spread over partitions sized to the data and persisted.
+def training_input(df: DataFrame, label: str, key: str = "row_id",
+                   rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Persisted training rows (fv, label) in a layout that only the rows decide.
 
-    Iterative fitters run one job per tree level; partitions of about
-    ``rows_per_partition`` rows keep each task busy instead of paying task
-    overhead on near-empty partitions, while large inputs still use the whole
-    cluster.
+    Tree fitters draw bootstrap samples and split candidates by partition and
+    position.  Rows are therefore placed by key and sorted within partitions whose
+    number follows from the row count alone, so a seed gives the same model
+    whatever the cluster or the partitioning of the input.
     """
-    sc = df.sparkSession.sparkContext
-    n = df.count()
-    parts = max(1, min(4 * sc.defaultParallelism, math.ceil(n / rows_per_partition)))
-    out = with_vector(df).select("fv", F.col(label).cast("double").alias(label)).repartition(parts)
-    return out.persist()
+    parts = max(1, math.ceil(df.count() / rows_per_partition))
+    placed = with_vector(df).select(key, "fv", F.col(label).cast("double").alias(label)).repartition(
+        parts, key).sortWithinPartitions(key)
+    return placed.select("fv", label).persist()
 
 
 def positive_probability(pred: DataFrame, col: str = "probability") -> Column:
@@ -71,6 +71,27 @@ def fit_random_forest(train: DataFrame, label: str = "y5", trees: int = 100, dep
     return model
 
 
+def mean_gains(model) -> np.ndarray:
+    """Mean gain of the splits on each feature over all trees, normalised to sum to 1.
+
+    A split's gain is the loss that it takes off all rows that reach it: MLlib's gain
+    per row times those rows.  Features that no split uses get 0.  The walk covers
+    the nodes of the fitted trees, whose number the depth and the rounds bound.
+    """
+    gains, splits = np.zeros(model.numFeatures), np.zeros(model.numFeatures)
+    for tree in model.trees:
+        nodes = [tree._call_java("rootNode")]
+        while nodes:
+            node = nodes.pop()
+            if node.subtreeDepth() > 0:
+                feature = node.split().featureIndex()
+                gains[feature] += node.gain() * node.impurityStats().count()
+                splits[feature] += 1
+                nodes += [node.leftChild(), node.rightChild()]
+    means = gains / np.maximum(splits, 1)
+    return means / (means.sum() or 1.0)
+
+
 def score_model(model, rows: DataFrame, key: str = "patient_id") -> DataFrame:
     """(key, probability of class 1) for each row."""
     pred = model.transform(with_vector(rows).select(key, "fv"))
@@ -131,43 +152,30 @@ class AdaBoost:
 
     @classmethod
     def fit(cls, train: DataFrame, label: str = "y5", rounds: int = 100, depth: int = 10,
-            rate: float = 0.1, seed: int = 42, checkpoint_every: int = 10) -> "AdaBoost":
-        shared_dir(train.sparkSession)
-        n = train.count()
+            rate: float = 0.1, seed: int = 42) -> "AdaBoost":
         base = training_input(train, label)
-        data = base.select("fv", F.col(label).alias("_y"), F.lit(1.0 / n).alias("_w")).persist()
-        data.count()
-        base.unpersist()
+        data = base.select("fv", F.col(label).alias("_y"), F.lit(1.0 / max(1, base.count())).alias("_w"))
         models, alphas = [], []
         for r in range(rounds):
             tree = DecisionTreeClassifier(featuresCol="fv", labelCol="_y", weightCol="_w",
                                           maxDepth=depth, seed=seed + r, maxBins=32)
-            model = tree.fit(data)
-            pred = model.transform(data).select("fv", "_y", "_w", "prediction").persist()
-            wrong = F.col("prediction") != F.col("_y")
-            err = pred.agg(F.sum(F.when(wrong, F.col("_w")).otherwise(0.0)) / F.sum("_w")).first()[0]
+            model = _prediction_only(tree.fit(data), "_p")
+            voted = cut_lineage(model.transform(data).select(
+                "fv", "_y", "_w", (F.col("_p") != F.col("_y")).alias("_wrong")))
+            err = voted.agg(F.sum(F.when(F.col("_wrong"), F.col("_w")).otherwise(0.0)) / F.sum("_w")).first()[0]
             if err <= 0 or err >= 0.5:
                 if err <= 0 or not models:
                     models.append(model)
                     alphas.append(1.0)
-                pred.unpersist()
                 break
             alpha = rate * math.log((1 - err) / err)
             models.append(model)
             alphas.append(alpha)
             # Weights sum to 1, so after the update they sum to (1 - e) + e exp(alpha).
             total = (1.0 - err) + err * math.exp(alpha)
-            new = pred.select("fv", "_y", (F.when(wrong, F.col("_w") * F.lit(math.exp(alpha)))
-                                           .otherwise(F.col("_w")) / F.lit(total)).alias("_w"))
-            if (r + 1) % checkpoint_every == 0:
-                new = new.checkpoint(eager=True)
-            else:
-                new = new.persist()
-                new.count()
-            pred.unpersist()
-            data.unpersist()
-            data = new
-        data.unpersist()
+            data = voted.select("fv", "_y", (F.col("_w") * F.when(
+                F.col("_wrong"), math.exp(alpha) / total).otherwise(1.0 / total)).alias("_w"))
+        base.unpersist()
         return cls(models, alphas)
 
     def score(self, rows: DataFrame, key: str = "patient_id") -> DataFrame:
@@ -175,14 +183,17 @@ class AdaBoost:
         cur = with_vector(rows).select(key, "fv", F.lit(0.0).alias("_vote"))
         total = sum(self.alphas)
         for m, a in zip(self.models, self.alphas):
-            m = m.copy()
-            m.setPredictionCol("_p").setRawPredictionCol("_raw").setProbabilityCol("_prob")
             cur = m.transform(cur).select(key, "fv", (F.col("_vote") + F.lit(a) * (
                 F.lit(2.0) * F.col("_p") - F.lit(1.0))).alias("_vote"))
         return cur.select(key, (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.lit(2.0) * F.col("_vote") / F.lit(total))))
                           .alias("probability"))
 
 
+def _prediction_only(model, column: str):
+    """The model with the predicted class as its only output column."""
+    return model.setPredictionCol(column).setRawPredictionCol("").setProbabilityCol("")
+
+
 # ---------------------------------------------------------------- k nearest neighbours
 
 def knn_scores(test: DataFrame, train: DataFrame, label: str = "y5", k: int = 5,

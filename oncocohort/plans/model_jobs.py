@@ -181,13 +181,11 @@ def inverse_variance_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def importances(spark: SparkSession, source_dir: str):
     balanced, _, enc = balanced_training(spark, source_dir)
-    model = _gbt(balanced)
-    imp = model.featureImportances.toArray()
-    return enc.names, imp
+    return enc.names, CL.mean_gains(_gbt(balanced))
 
 
 def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Boosted-tree importance of every encoded feature, ranked, with those above 0.05 marked."""
+    """Mean split gain of every encoded feature in the boosted trees, ranked, with those above 0.05 marked."""
     return importance_frame(spark, *importances(spark, source_dir))
 
 

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import classify as CL
 from ..operators import describe as D
 from ..operators import features as FE
 from ..operators import survival as SV
@@ -72,7 +73,7 @@ def build_model_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     untouched test rows).
     """
     balanced, test, enc = MJ.balanced_training(spark, source_dir, fit_on="train")
-    imp = MJ._gbt(balanced).featureImportances.toArray()
+    imp = CL.mean_gains(MJ._gbt(balanced))
     keep = sorted(MJ._above(imp, float(np.percentile(imp, 50))), key=lambda i: (-imp[i], enc.names[i]))
     train_rows = _wide(balanced.withColumn("is_test", F.lit(0).cast("int")), enc.names, keep,
                        ["row_id", "is_synthetic", "is_test", "y5"])
@@ -112,8 +113,7 @@ def classifier_study(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_steps(spark, "classifier_study", source_dir, {
         "cross_validated_accuracy": lambda: MJ.cv_accuracy_of(spark, enc_df),
         "compare_models": lambda: MJ.compare_of(balanced, test, gbt),
-        "feature_importances": lambda: MJ.importance_frame(spark, enc.names,
-                                                           gbt.featureImportances.toArray()),
+        "feature_importances": lambda: MJ.importance_frame(spark, enc.names, CL.mean_gains(gbt)),
         "pca_scores": lambda: MJ.pca_of(enc_df),
     })
 

@@ -155,3 +155,42 @@ def test_knn_block_task_handles_an_empty_side():
         assert out.empty
         assert list(out.columns) == ["query_id", "neighbour_id", "d2"]
         assert str(out["query_id"].dtype) == "int64" and str(out["d2"].dtype) == "float64"
+
+
+def _labelled(n: int = 300):
+    """Two informative features and one that is noise, with a few labels flipped."""
+    rng = np.random.default_rng(6)
+    x = np.round(rng.normal(size=(n, 3)), 2)
+    y = ((x[:, 0] + 0.5 * x[:, 1] > 0) ^ (rng.random(n) < 0.1)).astype(int)
+    return x, y
+
+
+def _training(spark, x, y):
+    return _frame(spark, np.arange(len(x)), x, y).withColumnRenamed("patient_id", "row_id")
+
+
+def test_adaboost_runs_many_rounds_and_separates_classes(spark):
+    x, y = _labelled()
+    model = CL.AdaBoost.fit(_training(spark, x, y), rounds=12, depth=2)
+    assert len(model.models) == 12
+    got = {r["patient_id"]: r["probability"] for r in model.score(_frame(spark, np.arange(len(x)), x)).collect()}
+    p = np.array([got[i] for i in range(len(x))])
+    assert ((p >= 0) & (p <= 1)).all()
+    assert ((p > 0.5) == y).mean() > 0.8
+
+
+def test_forest_depends_on_rows_and_seed_only(spark):
+    x, y = _labelled()
+    test = _frame(spark, np.arange(len(x)), x)
+    train = _training(spark, x, y)
+    scores = [sorted(map(tuple, CL.score_model(CL.fit_random_forest(rows, trees=5, seed=3), test).collect()))
+              for rows in (train.coalesce(1), train.orderBy(F.rand(1)).repartition(7))]
+    assert scores[0] == scores[1]
+
+
+def test_mean_gains_favour_the_informative_feature(spark):
+    x, y = _labelled()
+    x = np.hstack([x, np.ones((len(x), 1))])
+    gains = CL.mean_gains(CL.fit_boosted_trees(_training(spark, x, y), rounds=3, depth=2))
+    assert gains.sum() == pytest.approx(1.0)
+    assert gains.argmax() == 0 and gains[3] == 0
