@@ -112,6 +112,21 @@ def _stack_steps(steps) -> str:
     return f"stack({len(steps)}, {items}) as (step, name, rows_left)"
 
 
+def resubmitted_rows(raw: DataFrame, submission: tuple[str, ...] = ("record_id", "received_at", "batch_id")) -> DataFrame:
+    """Rows that repeat an earlier one in every column but those of the submission, with that first row.
+
+    Copies meet by a digest of their columns, nulls included, and are ranked without
+    gathering a large group in one task.
+    """
+    content = [c for c in raw.columns if c not in submission]
+    digest = F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256)
+    ranked = duplicate_rows(raw.select("record_id", "received_at", F.struct(
+        digest.alias("digest"), "patient_id").alias("copied")), "copied")
+    first = ranked.filter(F.col("arrival") == 1).select("copied", F.col("record_id").alias("original_record_id"))
+    return ranked.filter(F.col("arrival") > 1).join(first, "copied").select(
+        "record_id", "copied.patient_id", "original_record_id", F.col("arrival").alias("copy_number"))
+
+
 def duplicate_rows(raw: DataFrame, key: str = "patient_id",
                    order_by: tuple[str, ...] = ("received_at", "record_id")) -> DataFrame:
     """Every row whose key repeats, with its 1-based arrival rank and the key's row count."""

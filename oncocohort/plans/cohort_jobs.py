@@ -56,6 +56,11 @@ def duplicate_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.duplicate_rows(records(spark, source_dir))
 
 
+def resubmitted_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records submitted again under a new record id, with the first submission of each."""
+    return C.resubmitted_rows(records(spark, source_dir))
+
+
 def value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and percent of each distinct raw value of each profiled column."""
     raw = records(spark, source_dir)

@@ -138,6 +138,16 @@ FROM tumor_records
 QUALIFY count(*) OVER (PARTITION BY patient_id) > 1
 """
 
+_CONTENT = ", ".join(f.name for f in TUMOR_RECORDS.fields if f.name not in ("record_id", "received_at", "batch_id"))
+
+RESUBMITTED_RECORDS = f"""
+SELECT record_id, patient_id, first_value(record_id) OVER copies AS original_record_id,
+       CAST(row_number() OVER copies AS INTEGER) AS copy_number
+FROM tumor_records
+WINDOW copies AS (PARTITION BY {_CONTENT} ORDER BY received_at, record_id)
+QUALIFY row_number() OVER copies > 1
+"""
+
 _PROFILED = [f.name for f in TUMOR_RECORDS.fields
              if f.name not in ("record_id", "patient_id", "batch_id", "received_at", "abstractor_note")]
 

@@ -67,22 +67,17 @@ def _wide(df: DataFrame, names: list[str], idx: list[int], keep: list[str]) -> D
 def build_model_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature matrix for the classifiers, written as a table.
 
-    Label and split the cohort, fit scaling and levels on training rows only,
-    balance the training rows, rank features by boosted-tree importance and keep
-    those above the median importance for every row (balanced training rows and
-    untouched test rows).
+    Label and split the cohort, fit scaling and levels on training rows only, rank
+    features by the gains of boosted trees on the balanced training rows, and keep
+    those above the median for every cohort row.  Synthetic rows serve the ranking
+    alone, so a later split of the matrix cannot leak them.
     """
-    balanced, test, enc = MJ.balanced_training(spark, source_dir, fit_on="train")
+    enc_df, enc = MJ.prepared(spark, source_dir, fit_on="train")
+    balanced, _ = MJ.balance_split(enc_df)
     imp = CL.mean_gains(MJ._gbt(balanced))
     keep = sorted(MJ._above(imp, float(np.percentile(imp, 50))), key=lambda i: (-imp[i], enc.names[i]))
-    train_rows = _wide(balanced.withColumn("is_test", F.lit(0).cast("int")), enc.names, keep,
-                       ["row_id", "is_synthetic", "is_test", "y5"])
-    test_rows = _wide(test.select(F.col("patient_id").cast("long").alias("row_id"),
-                                  F.lit(0).alias("is_synthetic"),
-                                  F.col("is_test").cast("int").alias("is_test"), "y5", "features"),
-                      enc.names, keep, ["row_id", "is_synthetic", "is_test", "y5"])
     path = os.path.join(job_dir(spark, "model_matrix", source_dir), "matrix")
-    train_rows.unionByName(test_rows, allowMissingColumns=False).write.mode("overwrite").parquet(path)
+    _wide(enc_df, enc.names, keep, ["patient_id", "is_test", "y5"]).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -12,6 +12,7 @@ CASES = [
     ("recode_stage_codes", S.RECODE_STAGE_CODES),
     ("recode_treatment", S.RECODE_TREATMENT),
     ("duplicate_patients", S.DUPLICATE_PATIENTS),
+    ("resubmitted_records", S.RESUBMITTED_RECORDS),
     ("value_profile", S.VALUE_PROFILE),
     ("registry_case_counts", S.REGISTRY_CASE_COUNTS),
     ("batch_reconciliation", S.BATCH_RECONCILIATION),
