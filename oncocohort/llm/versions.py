@@ -5,13 +5,13 @@ characters), and each distinct one into a digest that carries its own check bits
 sketch adds every digest to one cell in each of three parts: cells hold the XOR of
 their digests and a count.  Subtracting the sketches of two versions cancels what
 they share.  Cells with a single digest left give it away, which frees further cells,
-until the differing digests are all recovered.  When that stops short, it is tried
-again with a larger sketch.
+until the differing digests are all recovered.  Versions whose sketch cannot be
+emptied are tried again with a larger one, until none is left.
 
-All work is DataFrame functions on one row, so nothing is shuffled; the digests are
-written to the shared folder once, for each is used by several sketches.  Texts beyond a
-few hundred paragraphs are compared by a fixed fraction of their digests, chosen by
-hash and so the same in both versions; this keeps the work in proportion to length.
+Fingerprints are sketches of a fixed size, made on one row.  To compare versions, the
+sketches are tables of filled cells that grow with the texts.  They are dealt by row
+once; a part is peeled at a time, so no digest is found twice, and each step adds up
+cells where they are.
 
 Rules for odd rows: a null text counts as empty, has an empty sketch and is wholly
 like another empty text; a paragraph that repeats counts once; equal texts have equal
@@ -20,6 +20,9 @@ fingerprints.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +31,11 @@ from .common import let, text_or_empty
 
 PARAGRAPH = r"[^.!?\n]{1,120}+[.!?\n]*+|[.!?\n]++"
 PARTS = 3
-CELLS = (24, 120, 240)
-PEEL_ROUNDS = 24
-COMPARED = 64
+CELLS = 24
+LEAST_WIDTH = 64
+PEEL_STEPS = 9
+TASK_DIGESTS = 200_000
+BROADCAST_ROWS = 1_000_000
 CHECK_BITS = 16
 _CHECK = (1 << CHECK_BITS) - 1
 
@@ -83,64 +88,86 @@ def sketch(digests: Column, cells: Column) -> Column:
     return _add_up(_spread(F.transform(digests, lambda d: F.struct(d.alias("key"), F.lit(1).alias("n"))), cells))
 
 
-def recover(difference: Column, cells: Column) -> Column:
-    """The digests left in a subtracted sketch as (key, n), n their sign; null if it cannot be emptied."""
-    none = F.expr("cast(array() as array<struct<key:bigint,n:int>>)")
+def _place(key: Column, part: int, width: Column) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(part)), width)
+
 
-    def single(left: Column) -> Column:
-        alone = F.filter(left, lambda c: (F.abs(c["n"]) == 1) & (
-            c["key"].bitwiseAND(F.lit(_CHECK).cast("long")) == _check(c["key"])))
-        return F.array_distinct(F.transform(alone, lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"))))
+def _join_cells(entries: DataFrame) -> DataFrame:
+    """One row per filled cell: keys joined by XOR, counts summed."""
+    return entries.groupBy("row", "pair", "width", "part", "at").agg(
+        F.bit_xor("key").alias("key"), F.sum("n").alias("n")).filter((F.col("n") != 0) | (F.col("key") != 0))
 
-    def remove(state: Column, found: Column) -> Column:
-        taken = _spread(F.transform(found, lambda f: F.struct(f["key"].alias("key"), (-f["n"]).alias("n"))), cells)
-        return F.struct(_add_up(F.concat(state["left"], taken)).alias("left"),
-                        F.concat(state["found"], found).alias("found"), F.lit(True).alias("open"))
 
-    def step(state: Column, _: Column) -> Column:
-        stopped = F.struct(state["left"].alias("left"), state["found"].alias("found"), F.lit(False).alias("open"))
-        return F.when(~state["open"], state).otherwise(let(single(state["left"]), lambda found: F.when(
-            F.size(found) == 0, stopped).otherwise(remove(state, found))))
+def _entry(part: int, at: Column, n: Column) -> Column:
+    return F.struct(F.lit(part).alias("part"), at.alias("at"), F.col("key"), n.alias("n"))
 
-    start = F.struct(difference.alias("left"), none.alias("found"), F.lit(True).alias("open"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, step,
-                       lambda done: F.when(F.size(done["left"]) == 0, done["found"]))
 
+def subtracted_sketches(digests: DataFrame) -> DataFrame:
+    """The filled cells of each pair's subtracted sketch.
 
-def difference(before: Column, after: Column, cells: Column) -> Column:
-    """The subtracted sketch of two digest sets, filled in one pass."""
-    def signed(digests: Column, sign: int) -> Column:
-        return F.transform(digests, lambda d: F.struct(d.alias("key"), F.lit(sign).alias("n")))
-    return _add_up(_spread(F.concat(signed(before, 1), signed(after, -1)), cells))
+    ``digests`` has row, pair, width (cells in each part), key, and n: 1 for a digest
+    of the first version and -1 for one of the second.
+    """
+    cells = F.array(*[_entry(p, _place(F.col("key"), p, F.col("width")), F.col("n")) for p in range(PARTS)])
+    return _join_cells(digests.select("row", "pair", "width", F.inline(cells)))
 
 
-def changed_paragraphs(rows: DataFrame, before: str, after: str, output: str) -> DataFrame:
-    """``rows`` with the digests that only one of two columns of digests holds.
+def peel(cells: DataFrame, part: int) -> DataFrame:
+    """Take the digests that stand alone in a cell of one part out of all their cells.
 
-    They are recovered from the subtracted sketches alone.  Each attempt takes the
-    rows that the last one left open to a larger sketch; null when the largest fails.
+    They stay as rows of part ``PARTS``, placed by their own value.
     """
-    rows = rows.withColumn(output, F.expr("cast(null as array<struct<key:bigint,n:int>>)"))
-    for cells in map(F.lit, CELLS):
-        is_open = F.col(output).isNull()
-        rows = rows.withColumn("_cells", F.when(is_open, difference(F.col(before), F.col(after), cells)))
-        rows = rows.withColumn(output, F.when(is_open, recover(F.col("_cells"), cells)).otherwise(F.col(output)))
-    return rows.drop("_cells")
+    key, n = F.col("key"), F.col("n")
+    alone = (F.col("part") == part) & (F.abs(n) == 1) & (
+        key.bitwiseAND(F.lit(_CHECK).cast("long")) == _check(key))
+    others = [_entry(p, _place(key, p, F.col("width")), -n) for p in range(PARTS) if p != part]
+    same = F.struct("part", "at", "key", "n")
+    return _join_cells(cells.select("row", "pair", "width", F.inline(
+        F.when(alone, F.array(_entry(PARTS, key, n), *others)).otherwise(F.array(same)))))
+
+
+def changed_paragraphs(digests: DataFrame) -> DataFrame:
+    """row, pair, key and n of the digests recovered from subtracted sketches, and what could not be (``part`` < PARTS)."""
+    cells = subtracted_sketches(digests)
+    for step in range(PEEL_STEPS):
+        cells = peel(cells, step % PARTS)
+    return cells
+
+
+def _signed(digests: str, n: int) -> Column:
+    return F.transform(digests, lambda d: F.struct(d.alias("key"), F.lit(n).cast("long").alias("n")))
 
 
-def add_likeness(rows: DataFrame, before: str, after: str, output: str) -> DataFrame:
-    """``rows`` with the share of the paragraphs of two digest sets that both hold, from 0 to 1.
+def count_changed(sets: DataFrame) -> DataFrame:
+    """row, pair and how many digests only one of two sets holds, for each pair where any does.
 
-    Should even the largest sketch fail, the share counts as 0: more differs than it can hold.
+    ``sets`` has row, ``before`` and ``others``, an array of (pair, after).
     """
-    one_in = F.greatest(F.lit(1), F.ceil((F.size(before) + F.size(after)) / COMPARED))
-    thinned = {new: let(one_in, lambda n: F.filter(old, lambda d: F.pmod(F.shiftrightunsigned(d, CHECK_BITS), n) == 0))
-               for new, old in (("_left", before), ("_right", after))}
-    rows = rows.withColumns(thinned)
-    changed, total = F.size("_changed"), F.size("_left") + F.size("_right")
-    share = F.when(total == 0, 1.0).when(F.col("_changed").isNull(), 0.0).otherwise((total - changed) / (total + changed))
-    return changed_paragraphs(rows, "_left", "_right", "_changed").withColumn(output, share).drop(
-        "_left", "_right", "_changed")
+    total = F.size("before") + F.size("after")
+    digests = sets.select("before", F.inline("others")).agg(F.sum(total)).first()[0] or 0
+    tasks = max(math.ceil(digests / TASK_DIGESTS), sets.sparkSession.sparkContext.defaultParallelism)
+    width = F.greatest(F.lit(LEAST_WIDTH), total).cast("long")
+    signed = F.concat(_signed("before", 1), _signed("after", -1))
+    done, tried, scale = [], sets, 1
+    while True:
+        pairs = tried.repartition(tasks, "row").select("row", "before", F.inline("others"))
+        counted = cut_lineage(changed_paragraphs(pairs.select("row", "pair", (width * scale).alias("width"), F.inline(signed)))
+                              .groupBy("row", "pair").agg(F.count(F.lit(1)).alias("changed"),
+                                                          F.min("part").alias("least")))
+        still_open = counted.filter(F.col("least") < PARTS).groupBy("row").agg(F.collect_set("pair").alias("open"))
+        done.append(counted.filter(F.col("least") == PARTS).drop("least"))
+        n_open = still_open.count()
+        if not n_open:
+            return reduce(DataFrame.union, done)
+        wanted = F.broadcast(still_open) if n_open <= BROADCAST_ROWS else still_open
+        tried = sets.join(wanted, "row").select("row", "before", F.filter(
+            "others", lambda o: F.array_contains("open", o["pair"])).alias("others"))
+        scale *= 2
+
+
+def likeness(total: Column, changed: Column) -> Column:
+    """The share of the paragraphs of two versions that both hold, from 0 to 1."""
+    return F.when(total == 0, 1.0).otherwise((total - changed) / (total + changed))
 
 
 def written(cells: Column) -> Column:
@@ -159,9 +186,17 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     texts = {"text": "_a", "edited": "_b", "next_text": "_c"}
     cut = cut_lineage(docs.select("doc_id", F.length(text_or_empty()).cast("long").alias("n_chars"),
                       F.sha2(text_or_empty("edited"), 256).alias("edited_sha256"),
-                      *[paragraph_digests(text_or_empty(t)).alias(d) for t, d in texts.items()]))
-    cells = F.lit(CELLS[0])
-    marked = cut.withColumns({"fingerprint": written(sketch(F.col("_a"), cells)),
-                              "edited_fingerprint": written(sketch(F.col("_b"), cells))})
-    marked = add_likeness(add_likeness(marked, "_a", "_b", "near_edited"), "_a", "_c", "near_next")
-    return marked.drop("_a", "_b", "_c")
+                      *[paragraph_digests(text_or_empty(t)).alias(d) for t, d in texts.items()])
+                      .withColumn("row", F.monotonically_increasing_id()))
+    near = {"near_edited": "_b", "near_next": "_c"}
+    changed = count_changed(cut.select("row", F.col("_a").alias("before"), F.array(*[
+        F.struct(F.lit(name).alias("pair"), F.col(other).alias("after")) for name, other in near.items()]).alias("others")))
+    changed = changed.groupBy("row").agg(*[
+        F.max(F.when(F.col("pair") == name, F.col("changed"))).alias(f"_{name}") for name in near])
+    cells = F.lit(CELLS)
+    marked = cut.select("row", "doc_id", "n_chars", "edited_sha256", written(sketch(F.col("_a"), cells)).alias("fingerprint"),
+                        written(sketch(F.col("_b"), cells)).alias("edited_fingerprint"),
+                        *[(F.size("_a") + F.size(other)).alias(name) for name, other in near.items()])
+    return marked.join(changed, "row", "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        *[likeness(F.col(name), F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in near])

@@ -225,3 +225,22 @@ def test_version_fingerprints(spark):
     pieces = [set(re.findall(versions.PARAGRAPH.replace("}+", "}").replace("*+", "*").replace("++", "+"), t)) for t in (a, b)]
     assert math.isclose(found[2].near_edited, len(pieces[0] & pieces[1]) / len(pieces[0] | pieces[1]))
     assert (found[1].near_edited, found[2].near_next, found[3].near_edited) == (1.0, 0.0, 1.0)
+
+
+def test_long_versions_are_compared_by_every_paragraph(spark):
+    lines = [f"Line {i}." for i in range(3000)]
+    new = [f"New {i}." for i in range(700)]
+    rows = [(1, "".join(lines), "".join(lines[:-1]), "".join(lines[:2300] + new)), (2, "".join(lines), "".join(new), "")]
+    found = {r.doc_id: r for r in versions.compare_versions(spark.createDataFrame(
+        rows, "doc_id long, text string, edited string, next_text string")).collect()}
+    assert math.isclose(found[1].near_edited, 2999 / 3000) and math.isclose(found[1].near_next, 2300 / 3700)
+    assert (found[2].near_edited, found[2].near_next) == (0.0, 0.0)
+
+
+def test_crowded_sketches_are_enlarged(spark, monkeypatch):
+    monkeypatch.setattr(versions, "PEEL_STEPS", 3)
+    sets = spark.createDataFrame([(i, [f"{i} {j}" for j in range(40)]) for i in range(50)], "row long, said array<string>")
+    digests = versions.paragraph_digests(F.array_join("said", "."))
+    pairs = sets.select("row", digests.alias("before"), F.array(F.struct(
+        F.lit("p").alias("pair"), F.slice(digests, 1, 5).alias("after"))).alias("others"))
+    assert {(r.row, r.changed) for r in versions.count_changed(pairs).collect()} == {(i, 35) for i in range(50)}
