@@ -1,16 +1,17 @@
 """Language-model scoring with a probabilistic suffix tree over words.
 
-Words of the training texts are counted over the whole corpus.  The tree's symbols are
-the frequent words, the end of a text, and two classes for all other words: those that
-close a sentence and the rest.  A context is the run of one or two symbols before a
-word.  It is kept when its next-symbol distribution differs from that of its longest
-kept suffix by a divergence test weighted with its count, and is smoothed with that
-suffix.  A word scores its symbol after the longest kept context, and within a class
-its share of the class; words never seen in training share what the seen ones leave.
-
-The number of symbols is bounded by the share of tokens that makes a word frequent, so
-the tree has a size limit whatever the corpus; so has the table of common words that
-each task holds.  Rarer words are joined with the vocabulary, and no word can be hot.
+Words of the training texts, and every run of up to three words with the word that
+follows, are counted over the whole corpus.  Such a run is a context.  Its next-word
+distribution is smoothed with that of its longest kept suffix, which weighs as much as
+the context has different next words.  The context is kept when it predicts its own
+next words better than the suffix does, each occurrence left out of the counts that
+predict it; so one that occurs once is never kept.  A word scores its probability
+after the longest kept context; words never seen in training share what discounting
+the seen ones leaves.
+
+The tree is a set of tables, one for each context length, that grow with the corpus.
+Contexts meet their suffixes, and texts their contexts, through joins; only totals
+reach the Spark driver.  Words and contexts are told apart by 64-bit hashes.
 
 Rules for odd rows: a null text counts as empty and scores its end mark; a row
 without an id is not held out; an empty table gives no rows.
@@ -18,177 +19,58 @@ without an id is not held out; an empty table gives no rows.
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+import string
 
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, ship_library
+from ..session import cut_lineage
 from .common import id_remainder, table, text_or_empty
 
-FREQUENT_SHARE = 2e-3
-COMMON_SHARE = 1e-6
-BACKOFF = 5.0
+LONGEST = 3
 DIVERGENCE = 8.0
-HELD_KEYS = 1 << 19
-NOTHING, START, WORD, SENTENCE, FIRST_FREQUENT = range(5)
-CLOSING = (b".", b"!", b"?")
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-
-
-def words_of(text: str) -> list[bytes]:
-    """Words of a text with A-Z lower-cased, and an empty word for its end."""
-    return [*text.encode("utf-8", "replace").translate(_LOWER).split(), b""]
-
-
-def _counted(kind: pa.DataType, keys: Callable[[pa.RecordBatch], Iterable[tuple]]):
-    """A map task that adds up counts per key and sends them on when it holds many."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = Counter()
-        for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                for key, n in keys(batch.slice(i, 256)):
-                    held[key] += n
-                if len(held) > HELD_KEYS:
-                    yield _pairs(held, kind)
-                    held.clear()
-        yield _pairs(held, kind)
-    schema = f"key {'binary' if pa.types.is_binary(kind) else 'long'}, n long"
-    return lambda df: df.mapInArrow(run, schema).groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _pairs(held: Counter, kind: pa.DataType) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(list(held.keys()), kind), pa.array(list(held.values()), pa.int64())],
-                           names=["key", "n"])
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """key and n: every word of the column ``text`` and how often it occurs."""
-    ship_library(texts.sparkSession)
-    count = _counted(pa.binary(), lambda b: (
-        (w, n) for t in b.column(0) for w, n in Counter(words_of(t.as_py())).items()))
-    return count(texts.select(text_or_empty().alias("text")))
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Totals of the training tokens and the code of each frequent word."""
-
-    tokens: int
-    distinct: int
-    discount: float
-    class_tokens: tuple[int, int]
-    class_words: tuple[int, int]
-    codes: dict[bytes, int]
-
-    @property
-    def symbols(self) -> int:
-        return FIRST_FREQUENT + len(self.codes)
-
-    def encode(self, words: list[bytes]) -> np.ndarray:
-        """Symbols of one text, after two that stand for its start."""
-        get = self.codes.get
-        return np.array([NOTHING, START, *[get(w) or (SENTENCE if w[-1:] in CLOSING else WORD) for w in words]],
-                        dtype=np.int64)
-
-
-def _closes() -> Column:
-    return F.substring("key", -1, 1).isin([bytearray(c) for c in CLOSING])
-
-
-def describe_vocabulary(words: DataFrame) -> Vocabulary:
-    """Totals and frequent words of a table of key and n."""
-    tokens, distinct, once, twice = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1)),
-        F.count(F.when(F.col("n") == 2, 1))).first()
-    is_frequent = (F.col("n") >= FREQUENT_SHARE * tokens) | (F.length("key") == 0)
-    frequent = [bytes(r.key) for r in words.filter(is_frequent).orderBy("key").collect()]
-    rest = {r.closes: r for r in words.filter(~is_frequent).groupBy(_closes().alias("closes")).agg(
-        F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words")).collect()}
-    each = [rest.get(closes) for closes in (False, True)]
-    return Vocabulary(tokens, distinct, min(0.95, max(0.05, once / max(1, once + 2 * twice))),
-                      tuple(r.tokens if r else 1 for r in each), tuple(r.words if r else 1 for r in each),
-                      {w: FIRST_FREQUENT + i for i, w in enumerate(frequent)})
-
-
-def count_symbols(texts: DataFrame, vocabulary: Vocabulary) -> dict[int, int]:
-    """Counts of every run of three symbols, as one number in base ``symbols``."""
-    base = vocabulary.symbols
-
-    def runs(batch: pa.RecordBatch) -> Iterable[tuple[int, int]]:
-        codes = [vocabulary.encode(words_of(t)) for t in batch.column(0).to_pylist()]
-        found = np.concatenate([(c[:-2] * base + c[1:-1]) * base + c[2:] for c in codes])
-        return zip(*[x.tolist() for x in np.unique(found, return_counts=True)])
-
-    counted = _counted(pa.int64(), runs)(texts.select(text_or_empty().alias("text")))
-    return {r.key: r.n for r in counted.collect()}
-
-
-class SuffixTree:
-    """Kept contexts and, for each, the log10 probability of every next symbol."""
-
-    def __init__(self, runs: dict[int, int], symbols: int, backoff: float = BACKOFF, divergence: float = DIVERGENCE):
-        keys = np.fromiter(runs.keys(), np.int64, len(runs))
-        counts = np.fromiter(runs.values(), np.float64, len(runs))
-        after, near, far = keys % symbols, keys // symbols % symbols, keys // symbols ** 2
-        root = np.bincount(after, counts, symbols) + 1.0 / symbols
-        rows = [root / root.sum()]
-        self.state = np.zeros(symbols * symbols, np.int32)
-        for context, members in ((near, lambda c: np.arange(symbols) * symbols + c), (far * symbols + near, lambda c: c)):
-            order = np.argsort(context, kind="stable")
-            edges = np.flatnonzero(np.diff(context[order], prepend=-1))
-            for part in np.split(order, edges[1:]) if len(order) else []:
-                c = int(context[part[0]])
-                states = members(c)
-                seen = np.bincount(after[part], counts[part], symbols)
-                shorter = rows[int(np.min(self.state[states]))]
-                here = (seen + backoff * shorter) / (seen.sum() + backoff)
-                if float((seen * np.log(here / shorter)).sum()) > divergence + np.count_nonzero(seen):
-                    self.state[states] = len(rows)
-                    rows.append(here)
-        self.chances = np.log10(np.array(rows))
-        self.symbols = symbols
-
-    def score(self, codes: np.ndarray) -> float:
-        """log10 probability of a text's symbols, each after its longest kept context."""
-        return float(self.chances[self.state[codes[:-2] * self.symbols + codes[1:-1]], codes[2:]].sum())
-
-
-_PARTS = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("key", pa.binary()), ("n", pa.int64()),
-                    ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
-                    ("score", pa.float64())])
-
-
-def _score_parts(shared):
-    """Per text one row of what the task knows, and one for each word that it must look up."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, tree, common = shared.value
-        row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                part, out = batch.slice(i, 256), []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    words = words_of(text)
-                    known, base, score, rare = 0, 0.0, tree.score(vocabulary.encode(words)), []
-                    for word, n in Counter(words).items():
-                        logged = common.get(word)
-                        if logged is None:
-                            rare.append((row, None, word, n, 0, 0, 0.0, 0.0))
-                        else:
-                            known += n
-                            base += n * logged[0]
-                            score += n * logged[1]
-                    out.append((row, doc_id, b" %d" % row, 0, len(words), known, base, score))
-                    out += rare
-                    row += 1
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out), _PARTS)], schema=_PARTS)
-    return run
+START = 0
+
+
+def words_of(text: Column) -> Column:
+    """Hashes of a text's words with A-Z lower-cased, and of an empty word for its end."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    words = F.filter(F.split(lowered, r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
+    return F.transform(F.concat(words, F.array(F.lit(""))), lambda w: F.xxhash64(w))
+
+
+def with_contexts(docs: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and one row per word: word, and c1, c2 and so on, the runs of words before it.
+
+    A run may begin with the start of the text; longer ones are null.
+    """
+    started = F.concat(F.array(F.lit(START).cast("long")), words_of(text_or_empty()))
+    placed = docs.select(*keep, started.alias("_words")).select("*", F.posexplode("_words").alias("_at", "word"))
+    before = [F.get("_words", F.col("_at") - back) for back in range(1, LONGEST + 1)]
+    runs = [F.when(F.col("_at") >= d, F.xxhash64(*before[:d])).alias(f"c{d}") for d in range(1, LONGEST + 1)]
+    return placed.filter(F.col("_at") > 0).select(*keep, "word", *runs)
+
+
+def smoothed(n: Column, shorter: Column) -> Column:
+    """Probability of a word seen ``n`` times after a context of ``total`` words, ``kinds`` of them different."""
+    return (n + F.col("kinds") * shorter) / (F.col("total") + F.col("kinds"))
+
+
+def grow(words: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Kept contexts of one length, and the probability of each word seen after any context of that length.
+
+    ``shorter`` has the probability ``p`` of each word after the contexts one word shorter.
+    """
+    context, suffix = f"c{length}", [f"c{length - 1}"] if length > 1 else []
+    runs = words.filter(F.col(context).isNotNull()).groupBy(context, *suffix, "word").agg(F.count(F.lit(1)).alias("n"))
+    runs = cut_lineage(runs.join(shorter.select(*suffix, "word", "p"), [*suffix, "word"]).select(context, "word", "n", "p"))
+    totals = runs.groupBy(context).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds")).filter("total > 1")
+    left_out = (F.col("n") - 1 + F.col("kinds") * F.col("p")) / (F.col("total") - 1 + F.col("kinds"))
+    kept = cut_lineage(runs.join(totals, context).groupBy(context, "total", "kinds").agg(
+        F.sum(F.col("n") * F.log(left_out / F.col("p"))).alias("gain")).filter(F.col("gain") > DIVERGENCE).drop("gain"))
+    here = F.when(F.col("total").isNull(), F.col("p")).otherwise(smoothed(F.col("n"), F.col("p")))
+    return kept, runs.join(kept, context, "left").select(
+        context, "word", here.alias("p"), F.when(F.col("total").isNotNull(), F.col("n")).alias("n"))
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -198,35 +80,30 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     base_score (log10 probability under single-word counts with 0.1 added to each)
     and score (log10 probability under the suffix tree).
     """
-    spark = docs.sparkSession
-    ship_library(spark)
-    words = cut_lineage(count_words(training))
-    v = describe_vocabulary(words)
-    tree = SuffixTree(count_symbols(training, v), v.symbols)
-    whole = math.log10(v.tokens + 0.1 * (v.distinct + 1))
-
-    def in_class(word: bytes, n: int) -> float:
-        return 0.0 if word in v.codes else math.log10((n - v.discount) / v.class_tokens[word[-1:] in CLOSING])
-
-    is_common = F.col("n") >= max(1.0, COMMON_SHARE * v.tokens)
-    common = {k: (math.log10(n + 0.1), in_class(k, n)) for k, n in (
-        (bytes(r.key), r.n) for r in words.filter(is_common).collect())}
-    shared = spark.sparkContext.broadcast((v, tree, common))
-    parts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
-        _score_parts(shared), "row long, doc_id long, key binary, n long, n_tokens long, n_known long, "
-                              "base double, score double")
-    seen = words.filter(~is_common).select("key", F.col("n").alias("seen"))
-    n, counted = F.col("n"), F.coalesce("seen", F.lit(0))
-    share = [F.log10(F.when(counted > 0, counted - v.discount).otherwise(v.discount * v.class_words[c]))
-             - math.log10(v.class_tokens[c]) for c in (0, 1)]
-    rare_score = F.when(n == 0, 0.0).when(F.length("key") == 0, 0.0).when(_closes(), n * share[1]).otherwise(n * share[0])
-    return (parts.join(seen, "key", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(counted > 0, n).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + n * F.log10(counted + 0.1)).alias("base"),
-        F.sum(F.col("score") + rare_score).alias("score"))
-        .select("doc_id", "n_tokens", "n_known", F.lit(v.tokens).cast("long").alias("train_tokens"),
-                (F.col("base") - F.col("n_tokens") * whole).alias("base_score"), "score"))
+    learned = with_contexts(training)
+    counts = cut_lineage(learned.groupBy("word").agg(F.count(F.lit(1)).alias("seen")))
+    tokens, distinct, once, twice = counts.agg(
+        F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.lit(1)), F.count(F.when(F.col("seen") == 1, 1)),
+        F.count(F.when(F.col("seen") == 2, 1))).first()
+    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+    single = F.when(F.col("seen") > 0, F.col("seen") - discount).otherwise(discount * max(1, distinct)) / max(1, tokens)
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn(
+        "row", F.monotonically_increasing_id())
+    scored = with_contexts(keyed, "row", "doc_id").join(counts, "word", "left").withColumn(
+        "seen", F.coalesce("seen", F.lit(0))).withColumn("p", single)
+    shorter = counts.select("word", single.alias("p"))
+    for length in range(1, LONGEST + 1):
+        context = f"c{length}"
+        kept, shorter = grow(learned, shorter, length)
+        after = shorter.filter(F.col("n").isNotNull()).select(context, "word", "n")
+        p = F.when(F.col("total").isNull(), F.col("p")).otherwise(smoothed(F.coalesce("n", F.lit(0)), F.col("p")))
+        scored = scored.join(kept, context, "left").join(after, [context, "word"], "left").withColumn("p", p).drop(
+            context, "total", "kinds", "n")
+    base = F.log10((F.col("seen") + 0.1) / (tokens + 0.1 * (distinct + 1)))
+    return scored.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_tokens"),
+        F.count(F.when(F.col("seen") > 0, 1)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        F.sum(base).alias("base_score"), F.sum(F.log10("p")).alias("score")).drop("row")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

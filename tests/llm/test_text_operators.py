@@ -202,19 +202,33 @@ def _valid_cards(n: int) -> list[str]:
     return [c for c in (str(4111111111111111 + i) for i in range(20 * n)) if _luhn(c)][:n]
 
 
+def _words_of(text: str) -> list[bytes]:
+    lower = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+    return [*text.encode().translate(lower).split(), b""]
+
+
 def test_suffix_tree_scores_and_single_word_baseline(spark, docs):
     training = docs.filter("doc_id < 10")
-    counts = Counter(w for r in training.collect() for w in suffixmodel.words_of(r.text or ""))
+    counts = Counter(w for r in training.collect() for w in _words_of(r.text or ""))
     whole = sum(counts.values()) + 0.1 * (len(counts) + 1)
     found = suffixmodel.score_texts(docs, training).collect()
     assert len(found) == len(ODD) + 1
     texts = {r.doc_id: r.text for r in docs.collect()}
     for r in found:
-        words = suffixmodel.words_of(texts[r.doc_id] or "")
+        words = _words_of(texts[r.doc_id] or "")
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 0.1) / whole) for w in words), abs_tol=1e-6)
         assert r.n_known == sum(counts[w] > 0 for w in words) and math.isfinite(r.score)
 
 
+def test_rare_words_have_contexts_of_their_own(spark):
+    draw = random.Random(6)
+    texts = [" ".join(f"{kind}{i} {kind}{i}x" for i in draw.choices(range(1000), k=50)) for kind in "ab" for _ in range(200)]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "a5 a5x"), (2, "a5 a6x")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in suffixmodel.score_texts(asked, training).collect()}
+    assert found[1] > found[2] + 1
+
+
 def test_version_fingerprints(spark):
     lines = [f"Sentence number {i} stands here." for i in range(12)]
     a, b = " ".join(lines), " ".join(lines[:9] + ["Three new", "ones. Are. Here."])
