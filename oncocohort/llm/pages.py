@@ -5,7 +5,8 @@ the article (menus, footers, forms, scripts, adverts, notices, comments and so o
 told by tag, role, class or id) leave blank lines behind.  Text lengths are summed
 over a sliding window of lines, links not counted.  The text surges where a window
 gains enough of it and dives where the window runs empty; everything between the two
-points is kept, short lines included.  Lines of an ``article`` or ``main`` element
+points is kept, short lines included.  Stretches that only removed elements separate
+count as one, so a short paragraph between two adverts stays.  Lines of an ``article`` or ``main`` element
 surge at the first character, so a short article is not missed, and when a page has
 such an element, stretches without any of its lines are left out.
 
@@ -111,6 +112,16 @@ class _Lines(HTMLParser):
                 self.plain += len(data.strip())
 
 
+def _join_stretches(stretches: list[tuple[int, int]], lines: list[tuple[str, int, bool]]) -> list[tuple[int, int]]:
+    """Stretches as one where only removed elements, which leave blank lines, lie between them."""
+    joined = []
+    for a, b in stretches:
+        if joined and not any(text for text, _, _ in lines[joined[-1][1]:a]):
+            a = joined.pop()[0]
+        joined.append((a, b))
+    return joined
+
+
 def text_between(lines: list[tuple[str, int, bool]]) -> str:
     """The text from each surge to the following dive of the line distribution."""
     weights = [max(n, content) for _, n, content in lines] + [0] * WINDOW
@@ -126,6 +137,7 @@ def text_between(lines: list[tuple[str, int, bool]]) -> str:
         window += weights[i + WINDOW] - weights[i] if i + WINDOW < len(weights) else -weights[i]
     if start is not None:
         stretches.append((start, len(lines)))
+    stretches = _join_stretches(stretches, lines)
     totals = [sum(weights[a:b]) for a, b in stretches]
     kept = [(a, b) for (a, b), total in zip(stretches, totals)
             if (any(line[2] for line in lines[a:b]) if has_content else total >= min(SURGE, max(totals)))]

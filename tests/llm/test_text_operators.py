@@ -135,6 +135,8 @@ def test_quality_without_labels_scores_one_half(docs):
      "T a b c dé"),
     ("<article><p>Kept.</p><div class='comments'><p>Reader</p></div><form>f</form><script>'</p>'</script></article>", "Kept."),
     ("<div class=sidebar>" + "side " * 40 + "</div><div><p>" + "word " * 40 + "</p><p>End.</p></div>", "word " * 40 + "End."),
+    ("<p>" + "word " * 40 + "</p><div class=ad>Buy</div><p>Short.</p><div class=ad>Buy</div><p>" + "more " * 40 + "</p>",
+     "word " * 40 + "Short. " + ("more " * 40).strip()),
 ])
 def test_main_text_of_pages(html, text):
     assert pages.main_text(html) == text
