@@ -121,7 +121,8 @@ def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 5, qkey: str
 
     A bucket larger than ``block_rows`` on the corpus side is split into
     sub-blocks by key hash, and its queries are sent to every sub-block, so each
-    task is bounded whatever the skew of the buckets.
+    task is bounded whatever the skew of the buckets.  Queries whose buckets hold
+    fewer than k corpus rows are searched exactly, so each gets its k neighbours.
     """
     dim = len(queries.select(features).first()[0])
     q = lsh_buckets(queries.select(F.col(qkey).cast("long").alias(qkey), F.col(features).alias("_f")),
@@ -144,4 +145,10 @@ def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 5, qkey: str
     keys = ["_table", "_bucket", "_qsub", "_csub"]
     cands = _blocked(q, c, k, qkey, "_ckey", "", "", keys, keys)
     cands = cands.dropDuplicates(["query_id", "neighbour_id"])
-    return _merge_topk(cands, k)
+    found = cut_lineage(_merge_topk(cands, k))
+    full = found.filter(F.col("rank") == k).select(F.col("query_id").alias(qkey))
+    lacking = cut_lineage(queries.select(F.col(qkey).cast("long").alias(qkey), features).join(full, qkey, "left_anti"))
+    if lacking.isEmpty():
+        return found
+    exact = knn_join(lacking, corpus, k, qkey, ckey, features, block_rows)
+    return found.join(lacking.select(F.col(qkey).alias("query_id")), "query_id", "left_anti").unionByName(exact)

@@ -60,6 +60,14 @@ def test_knn_join_matches_brute_force(spark, block_rows):
         assert np.allclose([p[1] for p in by_q[qid]], [p[1] for p in pairs])
 
 
+def test_approx_knn_join_finds_neighbours_of_far_rows(spark):
+    corpus = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(8)], "patient_id long, features array<double>")
+    queries = spark.createDataFrame([(100, [1e6, 1e6]), (101, [3.0, 0.0])], "patient_id long, features array<double>")
+    got = NB.approx_knn_join(queries, corpus, 5).collect()
+    assert sorted((r.query_id, r.rank) for r in got) == [(q, r) for q in (100, 101) for r in range(1, 6)]
+    assert [r.neighbour_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 100] == [7, 6, 5, 4, 3]
+
+
 def test_approx_knn_join_returns_true_distances_in_order(spark):
     x = _points(80, 3, 2)
     ids = np.arange(80)
