@@ -119,14 +119,14 @@ def train_filters(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6,
     Few texts are passed through more than ``epochs`` times, until ``steps`` batches were seen.
     """
     draw = np.random.default_rng(seed)
-    pairs = [np.stack([t >> 32, t & HALF], axis=1) for t in texts]
+    pairs = [np.stack([t >> 32, t & HALF], axis=1).astype(np.int32) for t in texts]
     seen, times = np.unique(np.concatenate([np.unique(p) for p in pairs]), return_counts=True)
     hashes = seen[times >= MIN_TEXTS]
     rows = []
     for p in pairs:
         at = np.minimum(np.searchsorted(hashes, p), max(len(hashes) - 1, 0))
         found = np.where(hashes[at] == p, at + 1, 0) if len(hashes) and len(p) else np.zeros((max(len(p), 1), 2), np.int64)
-        rows.append(np.concatenate([found, np.zeros((max(WIDTHS) - 1, 2), np.int64)]))
+        rows.append(np.concatenate([found, np.zeros((max(WIDTHS) - 1, 2))]).astype(np.int32))
     shape, count, span = _filter_shape(), FILTERS * len(WIDTHS), max(WIDTHS)
     values = {
         "vectors": draw.normal(0, 0.1, (len(hashes) + 1, DIMENSIONS)).astype(np.float32),
@@ -194,12 +194,12 @@ def learn_filters(docs: DataFrame, labels: DataFrame) -> TextFilters | float:
     so_far = F.sum(F.length("text")).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     within = texts.select("doc_id", so_far.alias("chars")).filter(F.col("chars") <= SAMPLE_CHARS).select("doc_id")
     rows = (texts.join(F.broadcast(within.distinct()), "doc_id").select(
-        "doc_id", "label", per_text(lambda text: words_as_numbers(text, {}), "array<long>", F.col("text")).alias("words"))
+        "doc_id", "label", per_text(lambda text: words_as_numbers(text, {}).tobytes(), "binary", F.col("text")).alias("words"))
             .toPandas().sort_values(["doc_id", "label"]))
     kinds = rows["label"].unique()
     if len(kinds) < 2:
         return float(kinds[0]) if len(kinds) else 0.0
-    return train_filters([np.asarray(t, dtype=np.int64) for t in rows["words"]],
+    return train_filters([np.frombuffer(t, np.int64) for t in rows["words"]],
                          rows["label"].to_numpy(np.float32))
 
 
