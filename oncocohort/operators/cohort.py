@@ -71,19 +71,35 @@ def first_per_key(df: DataFrame, key: str = "patient_id",
     return picked.select(key, "_first.*").select(*df.columns)
 
 
-def cohort_rows(raw: DataFrame) -> DataFrame:
-    """Full raw rows (plus age and months) of the analysis cohort, one per patient."""
-    raw_columns = raw.columns
-    df = with_duration(raw)
-    df = df.filter(keep_other_cause()).filter(keep_followup()).filter(keep_min_months())
-    df = first_per_key(df)
-    df = df.filter(keep_age()).filter(complete_case(raw_columns))
+def selected(raw: DataFrame, open_cases: bool = False) -> DataFrame:
+    """Rows that may enter the cohort, before deduplication, with age and months.
+
+    With ``open_cases`` these are the living patients whose follow-up is still shorter
+    than the horizon, which the cohort leaves out.
+    """
+    df = with_duration(raw).filter(keep_other_cause())
+    followed = (F.col("months") < P.FIVE_YEARS) & (F.col("vital_status") == "Alive") if open_cases else keep_followup()
+    return df.filter(followed).filter(keep_min_months())
+
+
+def cohort_rows(raw: DataFrame, carry: dict[str, Column], open_cases: bool = False) -> DataFrame:
+    """patient_id, age, months and y5 of the analysis cohort, one row per patient, with the columns ``carry``.
+
+    ``carry`` names expressions over the raw columns.  They and the complete-case test are
+    worked out first, so only their values move when each patient's first record is picked.
+    """
+    values = {"age": F.col("age"), "months": F.col("months"), "_complete": complete_case(raw.columns)} | {
+        n: c for n, c in carry.items() if n not in ("patient_id", "age", "months", "y5")}
+    picked = selected(raw, open_cases).groupBy("patient_id").agg(F.min_by(
+        F.struct(*[c.alias(n) for n, c in values.items()]), F.struct("received_at", "record_id")).alias("first"))
+    df = picked.select("patient_id", "first.*").filter(keep_age()).filter("_complete").drop("_complete")
     return df.withColumn("y5", (F.col("months") >= P.FIVE_YEARS).cast("int"))
 
 
 def membership(raw: DataFrame) -> DataFrame:
     """The cohort's key, year, age, months and five-year label."""
-    return cohort_rows(raw).select("patient_id", "record_id", "diag_year", "age", "months", "y5")
+    carried = {c: F.col(c) for c in ("record_id", "diag_year")}
+    return cohort_rows(raw, carried).select("patient_id", "record_id", "diag_year", "age", "months", "y5")
 
 
 def attrition(raw: DataFrame) -> DataFrame:
@@ -95,10 +111,10 @@ def attrition(raw: DataFrame) -> DataFrame:
     c3 = c2 & F.coalesce(keep_min_months(), F.lit(False))
     before = df.agg(F.count("*").alias("s0"), F.count_if(c1).alias("s1"),
                     F.count_if(c2).alias("s2"), F.count_if(c3).alias("s3"))
-    deduped = first_per_key(df.filter(keep_other_cause()).filter(keep_followup())
-                            .filter(keep_min_months()))
+    deduped = first_per_key(selected(raw).select("patient_id", "received_at", "record_id", "age",
+                                                 complete_case(raw_columns).alias("complete")))
     c5 = F.coalesce(keep_age(), F.lit(False))
-    c6 = c5 & F.coalesce(complete_case(raw_columns), F.lit(False))
+    c6 = c5 & F.coalesce(F.col("complete"), F.lit(False))
     after = deduped.agg(F.count("*").alias("s4"), F.count_if(c5).alias("s5"),
                         F.count_if(c6).alias("s6"))
     stacked_before = before.selectExpr(_stack_steps(range(0, 4)))

@@ -6,6 +6,8 @@ DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def registry_case_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records, cohort patients and cohort patients per 100,000 people, per registry."""
     raw = records(spark, source_dir)
-    cohort = C.cohort_rows(raw).select("registry_code")
+    cohort = C.cohort_rows(raw, {"registry_code": F.col("registry_code")}).select("registry_code")
     return PR.registry_counts(raw, cohort, read_table(spark, source_dir, "registries"))
 
 
@@ -81,23 +83,24 @@ def batch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
                                    read_table(spark, source_dir, "extract_batches"))
 
 
-def cohort_with_recodes(raw: DataFrame) -> DataFrame:
-    """Cohort rows with every recoded column, keyed by patient_id."""
-    rows = C.cohort_rows(raw)
-    rules = R.all_rules()
-    rules.pop("age")
-    rules.pop("months")
-    keep = ["patient_id", "record_id", "registry_code", "diag_year", "age", "months", "y5",
-            "vital_status", "surgery_code", "ajcc_t", "ajcc_n", "ajcc_m",
-            "in_situ_malignant_total", "benign_tumors_total"]
-    return rows.select(*keep, *[c.alias(n) for n, c in rules.items()])
+RAW_KEPT = ("record_id", "registry_code", "diag_year", "vital_status", "surgery_code", "ajcc_t", "ajcc_n", "ajcc_m",
+            "in_situ_malignant_total", "benign_tumors_total")
+
+
+def cohort_with_recodes(raw: DataFrame, columns: Sequence[str] | None = None, open_cases: bool = False) -> DataFrame:
+    """Cohort rows with patient_id, age, months, y5 and the named raw or recoded columns (all of them by default)."""
+    known = {c: F.col(c) for c in RAW_KEPT} | R.all_rules()
+    for c in ("age", "months"):
+        known.pop(c)
+    return C.cohort_rows(raw, known if columns is None else {c: known[c] for c in columns}, open_cases)
 
 
 def survival_set(raw: DataFrame) -> DataFrame:
     """Cohort rows as survival data: duration, event and the four binary factors."""
-    df = cohort_with_recodes(raw)
+    df = cohort_with_recodes(raw, ("registry_code", "diag_year", "size", "stage", "vital_status", "surgery_code", "mets",
+                                   "ajcc_m"))
     return df.select(
-        "patient_id", "age", "size", "stage", "diag_year",
+        "patient_id", "registry_code", "age", "size", "stage", "diag_year",
         F.col("months").alias("duration"),
         F.coalesce((F.col("vital_status") == "Dead").cast("int"), F.lit(0)).alias("event"),
         F.coalesce((F.col("surgery_code") == 0).cast("int"), F.lit(0)).alias("no_surgery"),

@@ -12,6 +12,7 @@ from .cohort_jobs import cohort_with_recodes, records
 PANEL_MEDIANS = ("age", "months", "size", "in_situ_malignant_total", "benign_tumors_total")
 PANEL_FLAGS = ("sex", "hispanic", "married", "first_primary", "polyposis", "scope", "radiation",
                "chemo", "y5")
+PANEL_SOURCES = ("diag_year", "size", "in_situ_malignant_total", "benign_tumors_total", "surgery", *PANEL_FLAGS[:-1])
 PANEL_COLUMNS = PANEL_MEDIANS + PANEL_FLAGS + ("no_surgery",)
 
 
@@ -26,7 +27,7 @@ def yearly_median_band(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def group_median_survival(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median months for each age and each summary stage group."""
-    df = cohort_with_recodes(records(spark, source_dir))
+    df = cohort_with_recodes(records(spark, source_dir), ["stage"])
     return D.group_median(df, "months", {"age": F.col("age"), "stage": F.col("stage")})
 
 
@@ -44,7 +45,7 @@ def yearly_panel(df: DataFrame) -> DataFrame:
 
 def period_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly panel of the cohort: continuous medians and flag shares, all doubles."""
-    return yearly_panel(cohort_with_recodes(records(spark, source_dir)))
+    return yearly_panel(cohort_with_recodes(records(spark, source_dir), PANEL_SOURCES))
 
 
 def survival_density(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def sample_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _with_size(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohort_with_recodes(records(spark, source_dir)).select("patient_id", "age", "size")
+    return cohort_with_recodes(records(spark, source_dir), ["size"]).select("patient_id", "age", "size")
 
 
 def median_split(spark: SparkSession, source_dir: str) -> DataFrame:

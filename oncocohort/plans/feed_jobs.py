@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cohort as C
-from ..operators import recode as R
 from ..session import job_dir
 from ..sources import landing as L
-from ..sources.status import PatientStatusTable, latest_status, merge_with_base
+from ..sources.status import PatientStatusTable, merge_with_base
 from ..sources.tables import read_table, stream_location
 from ..streaming.followups import run_status_stream, status_table
 from ..streaming.receipts import receipt_counts, run_receipt_stream
+from .cohort_jobs import cohort_with_recodes
 
 # The cohort table's 29 columns: key, months, year, then the predictors.
 COHORT_TABLE_COLUMNS = (
@@ -90,13 +90,8 @@ def export_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_table(raw: DataFrame) -> DataFrame:
     """The 29-column analysis table: key, months, year and the recoded predictors."""
-    rows = C.cohort_rows(raw)
-    rules = R.all_rules()
-    for c in ("age", "months", "rural"):
-        rules.pop(c)
-    keep = ["patient_id", "months", "diag_year", "age", "ajcc_t", "ajcc_n", "ajcc_m",
-            "in_situ_malignant_total", "benign_tumors_total"]
-    return rows.select(*keep, *[c.alias(n) for n, c in rules.items()]).select(*COHORT_TABLE_COLUMNS)
+    carried = [c for c in COHORT_TABLE_COLUMNS if c not in ("patient_id", "months", "age")]
+    return cohort_with_recodes(raw, carried).select(*COHORT_TABLE_COLUMNS)
 
 
 def build_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,8 +100,3 @@ def build_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     L.write_partitions(cohort_table(read_table(spark, source_dir, "tumor_records")), path,
                        ["diag_year"])
     return spark.read.parquet(path).select(*COHORT_TABLE_COLUMNS)
-
-
-def latest_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest status per patient straight from the updates (no table), for comparison."""
-    return latest_status(read_table(spark, source_dir, "followup_updates").dropDuplicates(["update_id"]))

@@ -15,7 +15,7 @@ from ..operators import sampling as SM
 from ..operators import trend as TR
 from ..session import cut_lineage
 from .cohort_jobs import cohort_with_recodes, records
-from .describe_jobs import PANEL_COLUMNS, cohort, yearly_panel
+from .describe_jobs import PANEL_COLUMNS, PANEL_SOURCES, cohort, yearly_panel
 
 RIDGE_ALPHA = 0.1
 RFE_KEEP = 15
@@ -34,7 +34,7 @@ def trend_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataF
     step of a trend job reads them instead of the raw records.
     """
     from ..operators.describe import outcome_rate
-    coh = cut_lineage(cohort_with_recodes(records(spark, source_dir)))
+    coh = cut_lineage(cohort_with_recodes(records(spark, source_dir), PANEL_SOURCES))
     return (cut_lineage(yearly_panel(coh)),
             cut_lineage(outcome_rate(coh, "y5", ["diag_year"])))
 
@@ -55,7 +55,7 @@ def bootstrap_band_of(rates: DataFrame) -> DataFrame:
 
 
 def panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cut_lineage(yearly_panel(cohort_with_recodes(records(spark, source_dir))))
+    return cut_lineage(yearly_panel(cohort_with_recodes(records(spark, source_dir), PANEL_SOURCES)))
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
