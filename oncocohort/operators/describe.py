@@ -128,22 +128,27 @@ def density(df: DataFrame, value: str, points: int = 512, cut: float = 3.0) -> D
 
 
 def box_summary(df: DataFrame, value: str, by: Sequence[str], whisker: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers at the furthest values within 1.5 IQR, outlier count, by group."""
-    v = F.col(value)
-    q = df.groupBy(*by).agg(F.percentile(v.cast("double"), [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(*by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
-    lo_f = F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1"))
-    hi_f = F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))
-    j = df.select(*by, v.alias("_v")).join(q, list(by))
-    # No value lies between a fence and its whisker, so "outside the whiskers"
-    # equals "outside the fences" and one aggregate gives all three.
-    g = j.groupBy(*by, "q1", "median", "q3").agg(
-        F.min(F.when(F.col("_v") >= lo_f, F.col("_v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("_v") <= hi_f, F.col("_v"))).alias("upper_whisker"),
-        F.count_if((F.col("_v") < lo_f) | (F.col("_v") > hi_f)).alias("outliers"),
-        F.count("*").alias("rows"))
-    return g.select(*by, "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers", "rows")
+    """Quartiles, whiskers at the furthest values within 1.5 IQR, outlier count, by group.
+
+    Rows are reduced to counts per group and distinct value, from which all else follows.
+    """
+    v = F.col("_v")
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_v")).agg(F.count("*").alias("_n"))
+    q = counts.groupBy(*by).agg(F.percentile(v.cast("double"), [0.25, 0.5, 0.75], F.col("_n")).alias("_q"),
+                                F.collect_list(F.struct("_v", "_n")).alias("_c"))
+    q1, median, q3 = (F.col("_q")[i] for i in range(3))
+    low, high = q1 - F.lit(whisker) * (q3 - q1), q3 + F.lit(whisker) * (q3 - q1)
+
+    def inside(c: Column) -> Column:
+        return (c["_v"] >= low) & (c["_v"] <= high)
+
+    def rows(kept) -> Column:
+        return F.aggregate(F.filter("_c", kept), F.lit(0).cast("long"), lambda n, c: n + c["_n"])
+
+    kept = F.transform(F.filter("_c", inside), lambda c: c["_v"])
+    return q.select(*by, q1.alias("q1"), median.alias("median"), q3.alias("q3"),
+                    F.array_min(kept).alias("lower_whisker"), F.array_max(kept).alias("upper_whisker"),
+                    rows(lambda c: ~inside(c)).alias("outliers"), rows(lambda c: F.lit(True)).alias("rows"))
 
 
 def sample_rows(df: DataFrame, n: int, key: str, seed: int = 0) -> DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 _BUCKET = "_bucket"
 
 
@@ -79,10 +81,12 @@ def running_sums(df: DataFrame, order_col: str, sum_cols: Sequence[str],
 
     "Earlier" follows ``order_col`` (ascending, or descending for suffix sums).
     Meant for tables already reduced to one row per partition key and order
-    value, such as counts per distinct time or score.
+    value, such as counts per distinct time or score.  Without ``bucket_by`` the
+    table is stored first, so finding its buckets does not compute it twice.
     """
     partition_cols = list(partition_cols)
     if bucket_by is None:
+        df = cut_lineage(df)
         bucket_by = range_buckets(df, order_col, buckets)
     b = df.withColumn(_BUCKET, bucket_by)
     totals = b.groupBy(*partition_cols, _BUCKET).agg(
