@@ -7,8 +7,10 @@ failure, not a silent type change, when a delivery drifts.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import is_folder
@@ -73,25 +75,38 @@ def stream_location(spark: SparkSession, source_dir: str, name: str) -> tuple[st
     return (path, "*.parquet") if is_folder(spark, path) else (source_dir, f"{name}.parquet")
 
 
-def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a raw CSV extract with a header.
+def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType = TUMOR_RECORDS) -> DataFrame:
+    """Read a CSV extract whose columns are those of ``schema`` by position, whatever its header says.
 
-    ``NA`` marks a missing value; an empty text field stays an empty string
-    rather than becoming null, so the complete-case rule sees the same rows the
-    registry delivered.
+    ``NA`` is a missing value.  A blank field is an empty text in a text column and missing
+    in any other.  Every other text comes back as it was written, with outer spaces, commas,
+    doubled quotes, backslashes and line breaks.  A row with too few or too many fields, or
+    a value that does not fit its type, is an error that names it.
+
+    A quoted line break looks like the end of a row, so a file is read by one task: a large
+    extract should come as many files, each with its own header.
     """
-    reader = spark.read.option("header", True).option("nullValue", "NA").option("emptyValue", "")
-    reader = reader.schema(schema or TUMOR_RECORDS)
-    return reader.csv(path)
-
-
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
-    """Write a stage table; CSV gets a header and no row-number column."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if fmt == "csv":
-        w.option("header", True).csv(path)
-    else:
-        w.format(fmt).save(path)
+    texts = T.StructType([T.StructField(f.name, S) for f in schema])
+    raw = spark.read.csv(path, schema=texts, header=True, quote='"', escape='"', multiLine=True, lineSep="\n",
+                         nullValue="", emptyValue="", mode="FAILFAST")
+    return raw.select(*[_typed(f).alias(f.name) for f in schema])
+
+
+def _typed(field: T.StructField) -> Column:
+    text = F.col(field.name)
+    if field.dataType == S:
+        return F.when(text.isNull(), "").when(text != "NA", text)
+    value = text.try_cast(field.dataType)
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name} is not of type {field.dataType.simpleString()}: "), text))
+    return F.when(text.isNull() | (text == "NA"), None).when(value.isNull(), wrong.cast(field.dataType)).otherwise(value)
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table in place of an earlier one at ``path``, and read it back."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def import_extract(spark: SparkSession, path: str, target: str, schema: T.StructType = TUMOR_RECORDS) -> DataFrame:
+    """Store a CSV extract as the table ``target`` and return it."""
+    return write_table(read_csv_extract(spark, path, schema), target)
