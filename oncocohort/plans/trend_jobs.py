@@ -7,13 +7,17 @@ aggregates each job runs read it instead of recomputing the cohort.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import feature_trend as FT
 from ..operators import features as FE
 from ..operators import sampling as SM
 from ..operators import trend as TR
-from ..session import cut_lineage
+from ..session import cut_lineage, job_dir
+from ..sources.tables import write_table
 from .cohort_jobs import cohort_with_recodes, records
 from .describe_jobs import PANEL_COLUMNS, PANEL_SOURCES, cohort, yearly_panel
 
@@ -240,3 +244,63 @@ def regression_metrics_of(cp: DataFrame) -> DataFrame:
     mean = rows.filter(F.col("fold") >= 0).agg(F.avg("r2").alias("r2")).select(
         F.lit(-2).alias("fold"), F.lit(None).cast("double").alias("mse"), "r2")
     return rows.unionByName(mean)
+
+
+# ---------------------------------------------------------------- encoded features
+
+#: Features that the analyst takes out after elimination, as other survivors tell the same story.
+DROPPED_BY_HAND = ("surgery_Local_excision", "extension_200", "lymph_nodes_610")
+
+#: Prognostic features whose trends are shown beside that of survival.
+TREND_FEATURES = ("mets_0", "race_Other", "grade_Unknown", "histology_Other", "histology_SRC_carcinoma", "extension_200")
+
+
+def encoded_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly median or share of every encoded feature and of five-year survival, in long form."""
+    spec = FE.COHORT_FEATURES
+    needed = ["diag_year", *spec.nominal, *spec.flags, *spec.continuous[1:]]
+    return FT.feature_panel(cohort_with_recodes(records(spark, source_dir), needed), "diag_year", spec, "y5")
+
+
+def feature_trend_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The encoded features whose yearly share moves with five-year survival.
+
+    Writes the yearly panel, the correlations between kept features, and the out-of-fold
+    predictions of the final regression with their errors, and returns every feature's part.
+    """
+    root = job_dir(spark, "feature_trend_study", source_dir)
+    panel = write_table(encoded_panel(spark, source_dir), os.path.join(root, "panel"))
+    return feature_trends_of(spark, panel, root)
+
+
+def feature_trends_of(spark: SparkSession, panel: DataFrame, root: str) -> DataFrame:
+    matrix = FT.panel_matrix(panel, "diag_year", ["y5", *FE.COHORT_FEATURES.continuous, *FE.COHORT_FEATURES.flags])
+    z = FT.z_scores(matrix)
+    rate, features = z["y5"], z.drop(columns="y5")
+    moving = [c for c in features if features[c].any()]
+    left = FT.eliminate(features[moving], rate, RFE_KEEP, RIDGE_ALPHA)
+    kept = [c for c in left if c not in DROPPED_BY_HAND]
+    weights = dict(zip(kept, FT.least_squares(features[kept].to_numpy(), rate.to_numpy())[0]))
+    status = {c: "kept" if c in kept else "dropped" if c in left else "eliminated" for c in moving}
+    rows = [(c, status.get(c, "constant"), float(features[c] @ rate / len(rate)) if c in status and rate.any() else None,
+             float(weights[c]) if c in weights else None) for c in features]
+
+    pairs = [(a, b, float(features[a] @ features[b] / len(rate))) for a in kept for b in kept]
+    write_table(spark.createDataFrame(pairs, "feature_a string, feature_b string, r double"),
+                os.path.join(root, "correlations"))
+    folds = FT.fold_predictions(features[kept], rate, 5)
+    predictions = write_table(spark.createDataFrame(
+        list(folds.itertuples(index=False, name=None)), "diag_year int, fold int, actual double, predicted double"),
+        os.path.join(root, "predictions"))
+    write_table(regression_metrics_of(predictions), os.path.join(root, "errors"))
+    return write_table(spark.createDataFrame(rows, "feature string, status string, r double, coefficient double"),
+                       os.path.join(root, "features"))
+
+
+def feature_trend_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly z-scores of six prognostic features and of survival, with their trend lines and bootstrap bands."""
+    names = [*TREND_FEATURES, "y5"]
+    panel = encoded_panel(spark, source_dir).filter(F.col("feature").isin("age", *names))
+    z = FT.z_scores(FT.panel_matrix(panel, "diag_year", names))[names]
+    points = [(name, int(year), float(v)) for name in names for year, v in z[name].items()]
+    return FT.trend_bands(spark.createDataFrame(points, "feature string, diag_year int, z double"))
