@@ -16,7 +16,7 @@ from ..operators import cohort as C
 from ..session import job_dir
 from ..sources import landing as L
 from ..sources.status import PatientStatusTable, merge_with_base
-from ..sources.tables import read_table, stream_location
+from ..sources.tables import read_table, stream_location, write_table
 from ..streaming.followups import run_status_stream, status_table
 from ..streaming.receipts import receipt_counts, run_receipt_stream
 from .cohort_jobs import cohort_with_recodes
@@ -48,12 +48,46 @@ def base_status(raw: DataFrame) -> DataFrame:
                         lenient_int("survival_months", digits=4).alias("months"))
 
 
-def apply_followup_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert follow-ups into the patient status table; one row per patient of the feed."""
+def updated_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The patient status table after an upsert of the feed's follow-ups."""
     table = PatientStatusTable(spark, job_dir(spark, "patient_status", source_dir))
     table.upsert(read_table(spark, source_dir, "followup_updates"))
-    base = base_status(read_table(spark, source_dir, "tumor_records"))
-    return merge_with_base(base, table.latest())
+    return table.latest()
+
+
+def apply_followup_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert follow-ups into the patient status table; one row per patient of the feed."""
+    return merge_with_base(base_status(read_table(spark, source_dir, "tumor_records")), updated_status(spark, source_dir))
+
+
+def refresh_cohort_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Select the cohort anew with the latest follow-ups; who enters, leaves or changes the five-year outcome.
+
+    Writes the refreshed cohort as a table that a rerun replaces.
+    """
+    raw = read_table(spark, source_dir, "tumor_records")
+    known = {"vital_status": F.col("s.vital_status"), "other_cause_death": F.col("s.other_cause_death"),
+             "survival_months": F.format_string("%04d", "s.survival_months")}
+    named = ["patient_id", "record_id", "received_at", "age_text", "diag_year", *known]
+    others = C.complete_case([c for c in raw.columns if c not in named])
+    slim = raw.select(*named, F.when(others, True).alias("others")).alias("r").join(
+        updated_status(spark, source_dir).alias("s"), "patient_id", "left")
+    updated = slim.select("patient_id", *[
+        F.when(F.col(f"s.{c}").isNotNull(), known[c]).otherwise(F.col(f"r.{c}")).alias(c) if c in known else F.col(f"r.{c}")
+        for c in [*named[1:], "others"]])
+    path = os.path.join(job_dir(spark, "refreshed_cohort", source_dir), "cohort")
+    after = write_table(C.membership(updated), path)
+    return membership_changes(C.membership(raw), after)
+
+
+def membership_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per patient of either cohort: months and label in both, and whether it entered, left or changed its label."""
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("patient_id", F.col("months").alias(f"months_{name}"), F.col("y5").alias(f"y5_{name}"))
+
+    old, new = F.col("y5_before"), F.col("y5_after")
+    change = F.when(old.isNull(), "entered").when(new.isNull(), "left").when(old != new, "relabelled").otherwise("same")
+    return side(before, "before").join(side(after, "after"), "patient_id", "full").withColumn("change", change)
 
 
 def stream_followup_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,6 +131,5 @@ def cohort_table(raw: DataFrame) -> DataFrame:
 def build_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole raw-to-cohort job: parse, recode, exclude, deduplicate, restrict, write; the written table."""
     path = os.path.join(job_dir(spark, "cohort_table", source_dir), "cohort")
-    L.write_partitions(cohort_table(read_table(spark, source_dir, "tumor_records")), path,
-                       ["diag_year"])
-    return spark.read.parquet(path).select(*COHORT_TABLE_COLUMNS)
+    table = cohort_table(read_table(spark, source_dir, "tumor_records"))
+    return write_table(table, path, ["diag_year"]).select(*COHORT_TABLE_COLUMNS)

@@ -19,8 +19,8 @@ INCOME_HIGH = ("$100,000 - $109,999", "$110,000 - $119,999", "$120,000+")
 # Sequence numbers that mark the first primary tumor.
 FIRST_PRIMARY = ("One primary only", "1st of 2 or more primaries")
 
-# Grade labels recognised at the end of the grade text, longest first.
-GRADES = ("Grade IV", "Grade III", "Grade II", "Grade I")
+# Grade labels recognised at the end of the grade text.
+GRADES = ("Grade I", "Grade II", "Grade III", "Grade IV")
 
 # Summary stage labels and their short names.
 SUMMARY_STAGE = {

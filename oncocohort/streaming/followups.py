@@ -2,10 +2,9 @@
 
 The source is a file stream of follow-up deliveries.  Each micro-batch is
 applied through ``foreachBatch`` as a run of the status table numbered by the
-micro-batch id: the run holds only updates not seen in earlier runs and is
-written with overwrite, so a batch replayed after a restart (the stream's
-checkpoint records which files each batch took) rewrites the same run and
-nothing is counted twice.  Ordering inside the table is by report time, so
+micro-batch id, which starts from the table as the runs before it left it.  So
+a batch replayed after a restart (the stream's checkpoint records which files
+each batch took) replaces what it wrote, and nothing is counted twice.  Ordering inside the table is by report time, so
 neither landing order nor batch boundaries change the result.
 """
 

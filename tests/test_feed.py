@@ -4,6 +4,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from oncocohort.plans import feed_jobs as J
 from oncocohort.plans import reference_sql as S
@@ -139,3 +140,52 @@ def test_levels_compare_exactly_and_have_no_limit(spark):
     levels = fit_levels(spark.createDataFrame(rows, "race string"), ["race"])["race"]
     assert len(levels) == 1502 and {"White", "WHITE"} <= set(levels)
     assert _column_names(["race=White", "race=WHITE", "race-White"]) == ["race_White", "race_WHITE_2", "race_White_3"]
+
+
+def test_small_upsert_reads_and_rewrites_only_its_patients_buckets(spark, sf001, tmp_path):
+    from oncocohort.sources.status import BUCKETS, PatientStatusTable
+
+    table = PatientStatusTable(spark, str(tmp_path))
+    updates = read_table(spark, sf001, "followup_updates")
+    table.upsert(updates)
+    patients = updates.select("patient_id").distinct().count()
+    assert table.latest().count() == patients
+    one = updates.orderBy("update_id").limit(1).withColumns({
+        "update_id": F.lit(-1).cast("long"), "reported_at": F.lit("2030-01-01").cast("timestamp"),
+        "survival_months": F.lit("0999")})
+    run = table.upsert(one.union(updates.limit(1)))
+    assert len([n for n in os.listdir(tmp_path / "patients" / f"run={run}") if n.startswith("bucket=")]) == 1 < BUCKETS
+    assert table.latest().count() == patients
+    changed = table.latest().join(one.select("patient_id"), "patient_id").first()
+    assert changed["survival_months"] == 999
+    before = changed["updates"]
+    table.upsert(one, run=run + 1)
+    assert table.latest().join(one.select("patient_id"), "patient_id").first()["updates"] == before
+
+
+def test_refreshed_cohort_equals_a_plain_version(spark, data_root):
+    from oncocohort.operators.cohort import membership
+
+    for folder in ("sf0.01", "odd"):
+        src = os.path.join(data_root, folder)
+        raw = read_table(spark, src, "tumor_records")
+        latest = duck(src, """
+            SELECT patient_id, arg_max(vital_status, (reported_at, update_id)) FILTER (vital_status IS NOT NULL) AS v,
+                   arg_max(other_cause_death, (reported_at, update_id)) FILTER (other_cause_death IS NOT NULL) AS o,
+                   arg_max(survival_months, (reported_at, update_id))
+                       FILTER (regexp_full_match(survival_months, '[0-9]{4}')) AS m
+            FROM followup_updates GROUP BY patient_id""").astype(object)
+        latest = latest.where(latest.notna(), None)
+        joined = raw.join(spark.createDataFrame(latest, "patient_id long, v string, o string, m string"), "patient_id", "left")
+        changed = joined.withColumns({
+            "vital_status": F.coalesce("v", "vital_status"), "other_cause_death": F.coalesce("o", "other_cause_death"),
+            "survival_months": F.coalesce("m", "survival_months")}).select(*raw.columns)
+        sides = [{r["patient_id"]: (r["months"], r["y5"]) for r in membership(df).collect()} for df in (raw, changed)]
+        expected = {}
+        for p in sides[0].keys() | sides[1].keys():
+            old, new = (s.get(p, (None, None)) for s in sides)
+            kind = ("entered" if p not in sides[0] else "left" if p not in sides[1]
+                    else "relabelled" if old[1] != new[1] else "same")
+            expected[p] = (*old, *new, kind)
+        found = {r["patient_id"]: tuple(r)[1:] for r in J.refresh_cohort_outcomes(spark, src).collect()}
+        assert found == expected and len({k[-1] for k in expected.values()}) >= 3
