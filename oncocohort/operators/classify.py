@@ -12,15 +12,18 @@ neighbour join plus an average.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, ship_library
 from .neighbors import knn_join
 
 
@@ -146,16 +149,60 @@ class GaussianNB:
 
 # ---------------------------------------------------------------- AdaBoost (SAMME)
 
+@dataclass(frozen=True)
+class FlatTree:
+    """A fitted tree as arrays over its nodes; a leaf points to itself."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    depth: int
+
+    @classmethod
+    def of_model(cls, model) -> FlatTree:
+        """Read the model's own description, which lists its nodes from the root, left before right.
+
+        All features are continuous, so every split is a threshold.
+        """
+        nodes, waiting, depth = [], [], 0
+        for line in model.toDebugString.splitlines()[1:]:
+            words = line.split()
+            if not words or words[0] == "Else":
+                continue
+            if nodes:
+                parent, side = waiting.pop()
+                nodes[parent][side] = len(nodes)
+            here = len(nodes)
+            if words[0] == "Predict:":
+                nodes.append([0, np.inf, here, here, float(words[1])])
+            else:
+                nodes.append([int(words[2]), float(words[4].rstrip(")")), here, here, 0.0])
+                waiting += [(here, 3), (here, 2)]
+                depth = max(depth, len(line) - len(line.lstrip()))
+        columns = list(zip(*nodes))
+        return cls(*[np.array(c, dtype=t) for c, t in zip(columns, (int, float, int, int, float))], depth)
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        at, rows = np.zeros(len(x), int), np.arange(len(x))
+        for _ in range(self.depth):
+            at = np.where(x[rows, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
+        return self.value[at]
+
+
 class AdaBoost:
-    def __init__(self, models, alphas):
-        self.models, self.alphas = models, alphas
+    """Trees with their votes' weights, and each tree's impurity decrease per feature."""
+
+    def __init__(self, trees: list[FlatTree], alphas: list[float], importances: list[np.ndarray]):
+        self.trees, self.alphas, self.importances = trees, alphas, importances
 
     @classmethod
     def fit(cls, train: DataFrame, label: str = "y5", rounds: int = 100, depth: int = 10,
-            rate: float = 0.1, seed: int = 42) -> "AdaBoost":
+            rate: float = 0.1, seed: int = 42) -> AdaBoost:
         base = training_input(train, label)
         data = base.select("fv", F.col(label).alias("_y"), F.lit(1.0 / max(1, base.count())).alias("_w"))
-        models, alphas = [], []
+        trees, alphas, importances = [], [], []
         for r in range(rounds):
             tree = DecisionTreeClassifier(featuresCol="fv", labelCol="_y", weightCol="_w",
                                           maxDepth=depth, seed=seed + r, maxBins=32)
@@ -163,30 +210,39 @@ class AdaBoost:
             voted = cut_lineage(model.transform(data).select(
                 "fv", "_y", "_w", (F.col("_p") != F.col("_y")).alias("_wrong")))
             err = voted.agg(F.sum(F.when(F.col("_wrong"), F.col("_w")).otherwise(0.0)) / F.sum("_w")).first()[0]
-            if err <= 0 or err >= 0.5:
-                if err <= 0 or not models:
-                    models.append(model)
-                    alphas.append(1.0)
+            settled = err <= 0 or err >= 0.5
+            if not settled or err <= 0 or not trees:
+                trees.append(FlatTree.of_model(model))
+                importances.append(model.featureImportances.toArray())
+                alphas.append(1.0 if settled else rate * math.log((1 - err) / err))
+            if settled:
                 break
-            alpha = rate * math.log((1 - err) / err)
-            models.append(model)
-            alphas.append(alpha)
             # Weights sum to 1, so after the update they sum to (1 - e) + e exp(alpha).
+            alpha = alphas[-1]
             total = (1.0 - err) + err * math.exp(alpha)
             data = voted.select("fv", "_y", (F.col("_w") * F.when(
                 F.col("_wrong"), math.exp(alpha) / total).otherwise(1.0 / total)).alias("_w"))
         base.unpersist()
-        return cls(models, alphas)
-
-    def score(self, rows: DataFrame, key: str = "patient_id") -> DataFrame:
-        """probability = sigmoid(2 sum(alpha h) / sum(alpha)), votes h = +1 / -1."""
-        cur = with_vector(rows).select(key, "fv", F.lit(0.0).alias("_vote"))
-        total = sum(self.alphas)
-        for m, a in zip(self.models, self.alphas):
-            cur = m.transform(cur).select(key, "fv", (F.col("_vote") + F.lit(a) * (
-                F.lit(2.0) * F.col("_p") - F.lit(1.0))).alias("_vote"))
-        return cur.select(key, (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.lit(2.0) * F.col("_vote") / F.lit(total))))
-                          .alias("probability"))
+        return cls(trees, alphas, importances)
+
+    def score(self, rows: DataFrame, key: str = "patient_id", features: str = "features") -> DataFrame:
+        """probability = sigmoid(2 sum(alpha h) / sum(alpha)), votes h = +1 / -1, all trees in one pass."""
+        ship_library(rows.sparkSession)
+        trees, alphas = self.trees, self.alphas
+
+        @F.pandas_udf("double")
+        def vote(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for batch in batches:
+                x = np.stack(batch.to_numpy()) if len(batch) else np.zeros((0, 1))
+                votes = sum((a * (2 * t.predict(x) - 1) for t, a in zip(trees, alphas)), np.zeros(len(x)))
+                yield pd.Series(1 / (1 + np.exp(-2 * votes / sum(alphas))))
+
+        return rows.select(key, vote(features).alias("probability"))
+
+    def feature_importances(self) -> np.ndarray:
+        """Mean of the trees' importances by the weight of their votes, normalised to sum to 1."""
+        mean = np.average(self.importances, axis=0, weights=self.alphas)
+        return mean / (mean.sum() or 1.0)
 
 
 def _prediction_only(model, column: str):

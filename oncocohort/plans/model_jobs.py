@@ -8,6 +8,8 @@ instead of recomputing the cohort.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from ..operators import sampling as SM
 from ..operators.decompose import principal_axes, project
 from ..operators.network import NeuralNet
 from ..operators.resample import smote
-from ..session import cut_lineage
+from ..session import at_once, cut_lineage
 from .cohort_jobs import cohort_with_recodes, records
 from .evaluation_jobs import SPLIT_SEED, TEST_SIZE
 
@@ -160,6 +162,21 @@ def train_adaboost(spark: SparkSession, source_dir: str) -> DataFrame:
     return _adaboost(balanced).score(test)
 
 
+def score_open_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five-year survival predicted for living patients whose follow-up is too short to know it.
+
+    Boosted trees learn from the whole balanced cohort.  Open cases are encoded with the
+    cohort's ranges and levels and take no other part, so each is scored by itself.
+    """
+    cohort = cut_lineage(recoded(spark, source_dir))
+    encoder = FE.fit_encoder(cohort)
+    train = cut_lineage(encoder.transform(cohort, keep=["patient_id", "y5"]))
+    model = _gbt(cut_lineage(smote(train, "y5", "patient_id", "features", k=5, seed=SEED)))
+    cases = cohort_with_recodes(records(spark, source_dir), open_cases=True).join(cohort, "patient_id", "left_anti")
+    encoded = cut_lineage(encoder.transform(cases, keep=["patient_id", "record_id", "months"]))
+    return encoded.select("patient_id", "record_id", "months").join(CL.score_model(model, encoded), "patient_id")
+
+
 def gaussian_naive_bayes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gaussian naive Bayes on balanced training rows; test probabilities."""
     balanced, test, _ = balanced_training(spark, source_dir)
@@ -195,6 +212,20 @@ def importance_frame(spark: SparkSession, names, imp) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, rank int, highlight int")
 
 
+def ensemble_importances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance of every encoded feature in the random forest and in the AdaBoost trees, ranked per model.
+
+    A split counts with its decrease in impurity times the training weight that reaches it.
+    """
+    balanced, _, enc = balanced_training(spark, source_dir)
+    found = at_once(spark, [
+        lambda: CL.fit_random_forest(balanced, "y5", seed=SEED).featureImportances.toArray(),
+        lambda: _adaboost(balanced).feature_importances()])
+    parts = [importance_frame(spark, enc.names, values).select(F.lit(name).alias("model"), "*")
+             for name, values in zip(("train_random_forest", "train_adaboost"), found)]
+    return parts[0].union(parts[1])
+
+
 def _above(values: np.ndarray, cut: float) -> list[int]:
     return [i for i, v in enumerate(values) if v > cut]
 
@@ -220,29 +251,26 @@ def _test_metrics(scored: DataFrame, label: DataFrame, by: str) -> DataFrame:
 
 def evaluate_feature_subsets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refit boosted trees on feature subsets chosen by importance and score each on test rows."""
-    names, imp = importances(spark, source_dir)
-    enc_df, _ = prepared(spark, source_dir)
+    enc_df, enc = prepared(spark, source_dir)
+    balanced, test = balance_split(enc_df)
+    full = _gbt(balanced)
+    imp = CL.mean_gains(full)
     subsets = {
-        "all": list(range(len(names))),
         "above_median": _above(imp, float(np.percentile(imp, 50))),
         "above_zero": _above(imp, 0.0),
         "above_p25": _above(imp, float(np.percentile(imp, 25))),
     }
-    parts = []
-    for name, idx in subsets.items():
-        df = SM.stratified_split(enc_df.drop("is_test"), "y5", "patient_id", TEST_SIZE, SPLIT_SEED)
-        df = _subset(df, idx)
-        balanced = cut_lineage(smote(df.filter(F.col("is_test") == 0), "y5", "patient_id",
-                                     "features", k=5, seed=SEED))
-        test = df.filter(F.col("is_test") == 1)
-        scored = CL.score_model(_gbt(balanced), test).withColumn("subset", F.lit(name))
-        labels = test.select("patient_id", F.col("y5").alias("label"))
-        metrics = _test_metrics(scored, labels, "subset")
-        parts.append(cut_lineage(metrics.withColumn("features", F.lit(len(idx)).cast("long"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("subset", "features", "accuracy", "auc", "f1")
+
+    def scored(name: str) -> DataFrame:
+        refit, rows = balance_split(_subset(enc_df, subsets[name]))
+        return cut_lineage(CL.score_model(_gbt(refit), rows).withColumn("subset", F.lit(name)))
+
+    out = CL.score_model(full, test).withColumn("subset", F.lit("all"))
+    for part in at_once(spark, [partial(scored, name) for name in subsets]):
+        out = out.unionByName(part)
+    sizes = F.create_map(*[F.lit(v) for n, idx in {"all": imp, **subsets}.items() for v in (n, len(idx))])
+    metrics = _test_metrics(out, test.select("patient_id", F.col("y5").alias("label")), "subset")
+    return metrics.select("subset", sizes[F.col("subset")].cast("long").alias("features"), "accuracy", "auc", "f1")
 
 
 def cross_validated_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,14 +281,15 @@ def cross_validated_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
 def cv_accuracy_of(spark: SparkSession, enc_df: DataFrame) -> DataFrame:
     train = SM.stratified_folds(enc_df.filter(F.col("is_test") == 0), "y5", "patient_id", 5, SPLIT_SEED)
     train = cut_lineage(train)
-    accs = []
-    for f in range(5):
+
+    def accuracy(f: int) -> float:
         fit_rows = smote(train.filter(F.col("fold") != f), "y5", "patient_id", "features", 5, SEED)
         model = CL.fit_random_forest(cut_lineage(fit_rows), "y5", seed=SEED)
         held = train.filter(F.col("fold") == f)
         scored = CL.score_model(model, held).join(held.select("patient_id", "y5"), "patient_id")
-        acc = scored.agg(F.avg((threshold("probability") == F.col("y5")).cast("double"))).first()[0]
-        accs.append(float(acc))
+        return float(scored.agg(F.avg((threshold("probability") == F.col("y5")).cast("double"))).first()[0])
+
+    accs = at_once(spark, [partial(accuracy, f) for f in range(5)])
     rows = [(f, a) for f, a in enumerate(accs)]
     rows += [(-1, float(np.mean(accs))), (-2, float(np.std(accs)))]
     return spark.createDataFrame(rows, "fold int, accuracy double")
@@ -273,15 +302,19 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compare_of(balanced: DataFrame, test: DataFrame, gbt=None) -> DataFrame:
-    scored = {
-        "train_boosted_trees": CL.score_model(gbt if gbt is not None else _gbt(balanced), test),
-        "train_random_forest": CL.score_model(CL.fit_random_forest(balanced, "y5", seed=SEED), test),
-        "train_neural_net": _network(balanced).score(test),
-        "knn_classifier": CL.knn_scores(test, balanced, "y5", 5, "patient_id", "row_id").drop("prediction"),
-        "train_adaboost": _adaboost(balanced).score(test),
-        "gaussian_naive_bayes": CL.GaussianNB.fit(balanced).score(test),
+    models = {
+        "train_adaboost": lambda: _adaboost(balanced).score(test),
+        "train_boosted_trees": lambda: CL.score_model(gbt if gbt is not None else _gbt(balanced), test),
+        "train_neural_net": lambda: _network(balanced).score(test),
+        "train_random_forest": lambda: CL.score_model(CL.fit_random_forest(balanced, "y5", seed=SEED), test),
+        "knn_classifier": lambda: CL.knn_scores(test, balanced, "y5", 5, "patient_id", "row_id").drop("prediction"),
+        "gaussian_naive_bayes": lambda: CL.GaussianNB.fit(balanced).score(test),
     }
-    parts = [cut_lineage(df.withColumn("model", F.lit(name))) for name, df in scored.items()]
+
+    def scored(name: str) -> DataFrame:
+        return cut_lineage(models[name]().withColumn("model", F.lit(name)))
+
+    parts = at_once(test.sparkSession, [partial(scored, name) for name in models])
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)

@@ -11,9 +11,15 @@ import hashlib
 import os
 import tempfile
 import zipfile
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -55,6 +61,17 @@ def cut_lineage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def at_once(spark: SparkSession, tasks: Sequence[Callable[[], T]], limit: int = 8) -> list[T]:
+    """Results of independent tasks that start Spark jobs of their own, run side by side.
+
+    Fits of small data leave most of a cluster idle between their many short jobs; others
+    can use it meanwhile.  The tasks keep the caller's job group, so cancelling it stops them.
+    """
+    with ThreadPoolExecutor(max(1, min(limit, len(tasks)))) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [s.result() for s in started]
+
+
 _SHIPPED: set[str] = set()
 
 
