@@ -1,62 +1,60 @@
 """Exact and approximate k-nearest-neighbour joins over array<double> feature columns.
 
-Exact search splits queries and corpus into hash blocks; every (query block,
-corpus block) pair meets once in a cogrouped pandas task that keeps only each
-query's k best candidates, so no all-pairs table is ever formed and a task
-holds at most one block of each side.  The per-block winners (k per query per
-corpus block) are merged with a window per query.  The arithmetic is the
-brute-force O(queries x corpus) — exactness has that price — but memory and
-shuffle stay bounded by the block size.
-
-Distances are Euclidean; ties in distance go to the smaller corpus key.
-Candidates are chosen with the fast |q|^2 + |c|^2 - 2 q.c form and then
-re-measured exactly as sum((q - c)^2), so rounding never reorders true ties.
-
-The approximate join blocks by random-projection (LSH) buckets instead: each
-query is compared only with corpus rows sharing one of its buckets, and big
-buckets are split into sub-blocks so no task grows with the data.
+The corpus is dealt around pivots, a bounded sample of its rows: a row belongs to the cell
+of its nearest pivot, and each cell is cut into rings by the distance to that pivot.  By the
+triangle inequality, a query at distance d from a pivot is at least as far from every row of
+a ring as d is from the ring's own range of distances.  Each query is first searched in the
+ring where it would lie itself, which bounds the distance of its k-th neighbour, and then
+only in the rings that can hold a nearer row.
+
+Queries and ring meet in a cogrouped pandas task that keeps each query's k best.  A ring or
+a set of queries larger than ``block_rows``, such as many copies of one row, is split by key,
+so no task grows with the data and no table of all pairs exists.  Pivots and ranges of rings
+are bounded by ``PIVOTS`` and ``STEPS``.
+
+Distances are Euclidean; ties in distance go to the smaller corpus key.  Squared differences
+are summed in order of size, so rows that differ alike in other features tie exactly.
+
+The approximate join searches only the rings nearest to a query, whatever may lie beyond.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, ship_library
 
-TIE_DIGITS = 9
 BLOCK_ROWS = 2048
+PIVOTS = 512
+STEPS = 32
+SLACK = 1e-9
 
 
-def _local_topk(k: int, qkey: str, ckey: str):
+def _local_topk(k: int):
+    """The k nearest rows of ``c`` for every row of ``q`` that are not beyond its limit."""
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"),
-                                 "neighbour_id": pd.Series([], dtype="int64"),
-                                 "d2": pd.Series([], dtype="float64")})
-        qx = np.stack(q["_f"].to_numpy()).astype(np.float64)
-        cx = np.stack(c["_f"].to_numpy()).astype(np.float64)
-        qid = q[qkey].to_numpy(np.int64)
-        cid = c[ckey].to_numpy(np.int64)
-        fast = (qx * qx).sum(1)[:, None] + (cx * cx).sum(1)[None, :] - 2.0 * qx @ cx.T
-        kk = min(k, cx.shape[0])
-        kth = np.partition(fast, kk - 1, axis=1)[:, kk - 1]
-        tol = 1e-7 * (1.0 + np.abs(kth))
-        out_q, out_c, out_d = [], [], []
-        for i in range(qx.shape[0]):
-            cand = np.nonzero(fast[i] <= kth[i] + tol[i])[0]
-            diff = cx[cand] - qx[i]
-            exact = np.round((diff * diff).sum(1), TIE_DIGITS)
-            order = np.lexsort((cid[cand], exact))[:kk]
-            out_q.append(np.full(len(order), qid[i]))
-            out_c.append(cid[cand][order])
-            out_d.append(exact[order])
-        return pd.DataFrame({"query_id": np.concatenate(out_q), "neighbour_id": np.concatenate(out_c),
-                             "d2": np.concatenate(out_d)})
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(q) and len(c):
+            qx, cx = (np.stack(side["x"].to_numpy()).astype(np.float64) for side in (q, c))
+            qid, cid, limit = q["id"].to_numpy(np.int64), c["id"].to_numpy(np.int64), q["within"].to_numpy(np.float64)
+            fast = (qx * qx).sum(1)[:, None] + (cx * cx).sum(1)[None, :] - 2.0 * qx @ cx.T
+            kk = min(k, len(cx))
+            kth = np.minimum(np.partition(fast, kk - 1, axis=1)[:, kk - 1], limit ** 2)
+            # The fast form loses digits against the size of its terms, so near candidates are measured again.
+            slack = 1e-7 * (1.0 + np.abs(kth)) + 1e-12 * (qx * qx).sum(1)
+            for i in range(len(qx)):
+                at = np.flatnonzero(fast[i] <= kth[i] + slack[i])
+                exact = np.sort((cx[at] - qx[i]) ** 2, axis=1).sum(1)
+                best = np.lexsort((cid[at], exact))[:kk]
+                found.append((np.full(len(best), qid[i]), cid[at][best], exact[best]))
+        return pd.DataFrame({n: np.concatenate(v) for n, v in zip(("query_id", "neighbour_id", "d2"), zip(*found))})
     return run
 
 
@@ -67,88 +65,137 @@ def _merge_topk(cands: DataFrame, k: int) -> DataFrame:
                          F.sqrt("d2").alias("distance"))
 
 
-def _blocked(queries: DataFrame, corpus: DataFrame, k: int, qkey: str, ckey: str,
-             qblock: str, cblock: str, qgroup: list, cgroup: list) -> DataFrame:
-    schema = "query_id long, neighbour_id long, d2 double"
-    ship_library(queries.sparkSession)
-    fn = _local_topk(k, qkey, ckey)
-    return (queries.groupBy(*qgroup).cogroup(corpus.groupBy(*cgroup))
-            .applyInPandas(fn, schema))
+@dataclass(frozen=True)
+class Rings:
+    """Where the corpus lies: pivots, and for each ring its cell and the range of distances to the pivot."""
+
+    pivots: np.ndarray
+    cell: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def distances(self, x: np.ndarray) -> np.ndarray:
+        d2 = (x * x).sum(1)[:, None] + (self.pivots ** 2).sum(1)[None, :] - 2 * x @ self.pivots.T
+        return np.sqrt(np.maximum(d2, 0))
+
+    def least(self, x: np.ndarray) -> np.ndarray:
+        """The smallest possible distance of each row of ``x`` to the rows of each ring."""
+        d = self.distances(x)[:, self.cell]
+        return np.maximum(np.maximum(d - self.high, self.low - d), 0)
+
+    def column(self, choose: Callable, kind: str, *columns: str) -> Column:
+        """``choose(x, *columns)`` for Arrow batches of rows."""
+        @F.pandas_udf(kind)
+        def run(x: pd.Series, *others: pd.Series) -> pd.Series:
+            if x.empty:
+                return pd.Series([], dtype="object")
+            return pd.Series(list(choose(np.stack(x.to_numpy()).astype(float), *[o.to_numpy() for o in others])))
+        return run("x", *columns)
+
+    def nearest(self, x: np.ndarray) -> np.ndarray:
+        """The ring of the nearest pivot's cell in which each row would lie."""
+        own = self.distances(x).argmin(axis=1)
+        return np.where(self.cell[None, :] == own[:, None], self.least(x), np.inf).argmin(axis=1)
+
+
+def _place(corpus: DataFrame, block_rows: int) -> tuple[DataFrame, Rings]:
+    """The corpus (id, x) with the ring of every row."""
+    rows = corpus.count()
+    count = 1 if rows <= block_rows else min(PIVOTS, math.ceil(4 * rows / block_rows))
+    pivots = np.array([r.x for r in corpus.orderBy(F.xxhash64("id"), "id").limit(count).collect()], dtype=float)
+    if count == 1:
+        return corpus.withColumn("ring", F.lit(0)), Rings(pivots, np.zeros(1, int), np.zeros(1), np.full(1, np.inf))
+    whole = Rings(pivots, np.arange(count), np.zeros(count), np.full(count, np.inf))
+
+    def nearest(x: np.ndarray) -> list:
+        d = whole.distances(x)
+        return [[float(c), float(r)] for c, r in zip(d.argmin(axis=1), d.min(axis=1))]
+
+    near = cut_lineage(corpus.withColumn("near", whole.column(nearest, "array<double>")))
+    widest = near.agg(F.max(F.col("near")[1])).first()[0] or 1.0
+    cell, step = F.col("near")[0].cast("int"), F.floor(F.col("near")[1] / F.lit(widest) * STEPS).cast("int")
+    near = near.select("id", "x", cell.alias("cell"), step.alias("step"), F.col("near")[1].alias("reach"))
+    parts = sorted(near.groupBy("cell", "step").agg(F.count("*").alias("n"), F.min("reach").alias("low"),
+                                                    F.max("reach").alias("high")).collect())
+    rings, of_step, filled = [], [], 0
+    for p in parts:
+        if not rings or rings[-1][0] != p.cell or filled + p.n > block_rows:
+            rings.append([p.cell, p.low, p.high])
+            filled = 0
+        rings[-1][2], filled = p.high, filled + p.n
+        of_step.append((p.cell, p.step, len(rings) - 1))
+    cells, low, high = (np.array(c) for c in zip(*rings))
+    slack = SLACK * (1 + widest + np.abs(pivots).max())
+    limits = corpus.sparkSession.createDataFrame(of_step, "cell int, step int, ring int")
+    placed = near.join(F.broadcast(limits), ["cell", "step"]).select("id", "x", "ring")
+    return cut_lineage(placed), Rings(pivots, cells, low - slack, high + slack)
+
+
+def _search(queries: DataFrame, corpus: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """k best (query_id, neighbour_id, d2) of queries (id, x, ring, within) in each of their rings."""
+    def parts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("ring").agg(F.ceil(F.count("*") / F.lit(block_rows)).cast("int").alias(name))
+
+    # One row per ring; its lineage is cut so that the joins below are no self-joins.
+    sizes = F.broadcast(cut_lineage(parts(queries, "qparts").join(parts(corpus, "cparts"), "ring")))
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        return df.join(sizes, "ring").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}parts")).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(f"{other}parts") - 1)))
+
+    keys = ["ring", "q", "c"]
+    return dealt(queries, "q", "c").groupBy(*keys).cogroup(dealt(corpus, "c", "q").groupBy(*keys)).applyInPandas(
+        _local_topk(k), "query_id long, neighbour_id long, d2 double")
+
+
+def _rows(df: DataFrame, key: str, features: str) -> DataFrame:
+    return df.select(F.col(key).cast("long").alias("id"), F.col(features).alias("x"))
 
 
 def knn_join(queries: DataFrame, corpus: DataFrame, k: int = 5, qkey: str = "patient_id",
              ckey: str = "patient_id", features: str = "features",
              block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact k nearest corpus rows of every query: (query_id, rank, neighbour_id, distance)."""
-    nq, nc = queries.count(), corpus.count()
-    qb, cb = max(1, math.ceil(nq / block_rows)), max(1, math.ceil(nc / block_rows))
-    q = queries.select(F.col(qkey).cast("long").alias(qkey), F.col(features).alias("_f"),
-                       F.pmod(F.xxhash64(qkey), F.lit(qb)).alias("_qb"))
-    c = corpus.select(F.col(ckey).cast("long").alias(ckey), F.col(features).alias("_f"),
-                      F.pmod(F.xxhash64(ckey), F.lit(cb)).alias("_cb"))
-    q = q.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1))))
-    c = c.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    if qkey == ckey:
-        c = c.withColumnRenamed(ckey, "_ckey")
-        ckey_local = "_ckey"
-    else:
-        ckey_local = ckey
-    cands = _blocked(q, c, k, qkey, ckey_local, "_qb", "_cb", ["_qb", "_cb"], ["_qb", "_cb"])
-    return _merge_topk(cands, k)
-
-
-def lsh_buckets(df: DataFrame, features: str, dim: int, tables: int = 3, width: float = 1.0,
-                seed: int = 7) -> DataFrame:
-    """Adds ``_table`` and ``_bucket``: one random-projection bucket per hash table."""
-    rng = np.random.default_rng(seed)
-    dirs = rng.normal(size=(tables, dim))
-    dirs /= np.linalg.norm(dirs, axis=1, keepdims=True)
-    offs = rng.uniform(0, width, size=tables)
-    buckets = []
-    for t in range(tables):
-        prod = F.zip_with(F.col(features), F.array(*[F.lit(float(v)) for v in dirs[t]]),
-                          lambda a, b: a * b)
-        proj = F.aggregate(prod, F.lit(0.0), lambda acc, v: acc + v)
-        b = F.floor((proj + F.lit(float(offs[t]))) / F.lit(width)).cast("long")
-        buckets.append(F.struct(F.lit(t).alias("_table"), b.alias("_bucket")))
-    return df.withColumn("_h", F.explode(F.array(*buckets))).select("*", "_h._table", "_h._bucket").drop("_h")
+    ship_library(queries.sparkSession)
+    placed, rings = _place(_rows(corpus, ckey, features), block_rows)
+    asked = _rows(queries, qkey, features)
+    if len(rings.cell) == 1:
+        every = asked.select("*", F.lit(0).alias("ring"), F.lit(math.inf).alias("within"))
+        return _merge_topk(_search(every, placed, k, block_rows), k)
+    asked = cut_lineage(asked.withColumn("ring", rings.column(rings.nearest, "int")))
+    first = cut_lineage(_search(asked.withColumn("within", F.lit(math.inf)), placed, k, block_rows))
+    bounds = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.sqrt(F.max("d2"))).alias("within"))
+
+    def reachable(x: np.ndarray, own: np.ndarray, within: np.ndarray) -> list:
+        open_to = rings.least(x) <= within[:, None] * (1 + SLACK)
+        open_to[np.arange(len(x)), own] = False
+        return [np.flatnonzero(row).tolist() for row in open_to]
+
+    wider = asked.join(bounds.withColumnRenamed("query_id", "id"), "id", "left").fillna(math.inf, ["within"])
+    wider = wider.withColumn("ring", F.explode(rings.column(reachable, "array<int>", "ring", "within")))
+    return _merge_topk(first.union(_search(wider, placed, k, block_rows)), k)
 
 
 def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 5, qkey: str = "patient_id",
-                    ckey: str = "patient_id", features: str = "features", tables: int = 3,
-                    width: float = 1.0, block_rows: int = BLOCK_ROWS, seed: int = 7) -> DataFrame:
-    """Approximate k nearest neighbours: exact search inside shared LSH buckets only.
-
-    A bucket larger than ``block_rows`` on the corpus side is split into
-    sub-blocks by key hash, and its queries are sent to every sub-block, so each
-    task is bounded whatever the skew of the buckets.  Queries whose buckets hold
-    fewer than k corpus rows are searched exactly, so each gets its k neighbours.
+                    ckey: str = "patient_id", features: str = "features", probes: int = 12,
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Approximate k nearest neighbours: the best rows of the ``probes`` rings around the nearest pivots.
+
+    Queries that find fewer than k rows there are searched exactly, so each gets its k neighbours.
     """
-    dim = len(queries.select(features).first()[0])
-    q = lsh_buckets(queries.select(F.col(qkey).cast("long").alias(qkey), F.col(features).alias("_f")),
-                    "_f", dim, tables, width, seed)
-    c = lsh_buckets(corpus.select(F.col(ckey).cast("long").alias("_ckey"), F.col(features).alias("_f")),
-                    "_f", dim, tables, width, seed)
-    def parts(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("_table", "_bucket").agg(
-            F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(block_rows))).cast("int").alias(name))
-
-    # Bucket sizes are a small table; cutting its lineage keeps the joins back onto q and c
-    # from being read as self-joins.
-    sizes = cut_lineage(parts(q, "_qparts").join(parts(c, "_cparts"), ["_table", "_bucket"]))
-    q = q.join(sizes, ["_table", "_bucket"]).select(
-        "*", F.pmod(F.xxhash64(qkey), F.col("_qparts")).cast("int").alias("_qsub"),
-        F.explode(F.sequence(F.lit(0), F.col("_cparts") - 1)).alias("_csub"))
-    c = c.join(sizes, ["_table", "_bucket"]).select(
-        "*", F.pmod(F.xxhash64("_ckey"), F.col("_cparts")).cast("int").alias("_csub"),
-        F.explode(F.sequence(F.lit(0), F.col("_qparts") - 1)).alias("_qsub"))
-    keys = ["_table", "_bucket", "_qsub", "_csub"]
-    cands = _blocked(q, c, k, qkey, "_ckey", "", "", keys, keys)
-    cands = cands.dropDuplicates(["query_id", "neighbour_id"])
-    found = cut_lineage(_merge_topk(cands, k))
-    full = found.filter(F.col("rank") == k).select(F.col("query_id").alias(qkey))
-    lacking = cut_lineage(queries.select(F.col(qkey).cast("long").alias(qkey), features).join(full, qkey, "left_anti"))
-    if lacking.isEmpty():
+    ship_library(queries.sparkSession)
+    placed, rings = _place(_rows(corpus, ckey, features), block_rows)
+
+    def nearest(x: np.ndarray) -> list:
+        order = np.lexsort((rings.distances(x)[:, rings.cell], rings.least(x)))
+        return order[:, :probes].tolist()
+
+    asked = cut_lineage(_rows(queries, qkey, features))
+    near = asked.select("*", F.lit(math.inf).alias("within"), F.explode(rings.column(nearest, "array<int>")).alias("ring"))
+    found = cut_lineage(_merge_topk(_search(near, placed, k, block_rows), k))
+    full = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    lacking = cut_lineage(asked.join(full, "id", "left_anti"))
+    if lacking.isEmpty() or len(rings.cell) <= probes:
         return found
-    exact = knn_join(lacking, corpus, k, qkey, ckey, features, block_rows)
-    return found.join(lacking.select(F.col(qkey).alias("query_id")), "query_id", "left_anti").unionByName(exact)
+    exact = knn_join(lacking, corpus.withColumnRenamed(features, "x"), k, "id", ckey, "x", block_rows)
+    return found.join(lacking.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(exact)

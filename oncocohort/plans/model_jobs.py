@@ -108,10 +108,10 @@ def knn_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_knn_join(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate 5 nearest training rows of every cohort row (random-projection buckets)."""
+    """Approximate 5 nearest training rows of every cohort row (the rings around its nearest pivots)."""
     enc_df, _ = prepared(spark, source_dir)
     train = enc_df.filter(F.col("is_test") == 0)
-    return NB.approx_knn_join(enc_df, train, 5, tables=4, width=1.5).select(
+    return NB.approx_knn_join(enc_df, train, 5).select(
         "query_id", "rank", "neighbour_id", "distance")
 
 

@@ -72,7 +72,7 @@ def test_approx_knn_join_returns_true_distances_in_order(spark):
     x = _points(80, 3, 2)
     ids = np.arange(80)
     df = _frame(spark, ids, x)
-    got = NB.approx_knn_join(df, df, 5, tables=4, width=2.0, block_rows=9).collect()
+    got = NB.approx_knn_join(df, df, 5, probes=12, block_rows=9).collect()
     exact = _brute_knn(x, ids, x, ids, 5)
     pos = {int(i): x[j] for j, i in enumerate(ids)}
     found = 0
@@ -88,7 +88,36 @@ def test_approx_knn_join_returns_true_distances_in_order(spark):
         found += len({r["neighbour_id"] for r in rows} & {p[0] for p in exact[qid]})
     # every query shares at least its own bucket with itself
     assert set(by_q) == set(int(i) for i in ids)
-    assert found >= 0.5 * 5 * len(ids)
+    assert found >= 0.9 * 5 * len(ids)
+
+
+def test_knn_join_with_ties_and_many_copies(spark):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.integers(0, 3, (150, 4)).astype(float), np.ones((75, 4)), rng.normal(size=(75, 4)) + 9])
+    ids = rng.permutation(len(x))
+    df = _frame(spark, ids, x)
+    want = _brute_knn(x, ids, x, ids, 5)
+    got: dict[int, list] = {}
+    for r in sorted(NB.knn_join(df, df, 5, block_rows=20).collect(), key=lambda r: (r["query_id"], r["rank"])):
+        got.setdefault(r["query_id"], []).append(r["neighbour_id"])
+    assert got == {q: [n for n, _ in pairs] for q, pairs in want.items()}
+
+
+def test_knn_join_compares_far_fewer_than_all_pairs(spark, monkeypatch):
+    plain = NB._local_topk
+    compared = []
+    for n in (600, 1200):
+        seen = spark.sparkContext.accumulator(0)
+
+        def counted(k, seen=seen):
+            run = plain(k)
+            return lambda q, c: seen.add(len(q) * len(c)) or run(q, c)
+
+        monkeypatch.setattr(NB, "_local_topk", counted)
+        df = _frame(spark, np.arange(n), np.random.default_rng(6).random((n, 2)))
+        assert NB.knn_join(df, df, 3, block_rows=30).count() == 3 * n
+        compared.append(seen.value)
+    assert compared[1] < 0.3 * 1200 ** 2 and compared[1] < 3 * compared[0]
 
 
 def test_smote_balances_and_interpolates_toward_near_neighbours(spark):
@@ -155,10 +184,10 @@ def test_gaussian_naive_bayes_matches_numpy(spark):
 
 
 def test_knn_block_task_handles_an_empty_side():
-    run = NB._local_topk(3, "patient_id", "_ckey")
-    q = pd.DataFrame({"patient_id": pd.Series([1, 2], dtype="int64"),
-                      "_f": [np.array([0.0, 1.0]), np.array([2.0, 3.0])]})
-    empty_c = pd.DataFrame({"_ckey": pd.Series([], dtype="int64"), "_f": pd.Series([], dtype=object)})
+    run = NB._local_topk(3)
+    q = pd.DataFrame({"id": pd.Series([1, 2], dtype="int64"), "within": [np.inf, np.inf],
+                      "x": [np.array([0.0, 1.0]), np.array([2.0, 3.0])]})
+    empty_c = pd.DataFrame({"id": pd.Series([], dtype="int64"), "x": pd.Series([], dtype=object)})
     for out in (run(q, empty_c), run(q.iloc[0:0], empty_c)):
         assert out.empty
         assert list(out.columns) == ["query_id", "neighbour_id", "d2"]
