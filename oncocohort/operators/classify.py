@@ -3,9 +3,9 @@
 Boosted trees and random forests are MLlib estimators.  Gaussian naive Bayes
 is one grouped aggregate (class priors, means and population variances) plus a
 scoring expression.  Discrete AdaBoost (SAMME) drives MLlib decision trees
-with per-row weights; every round checkpoints the rows with their weights into
-the shared folder, so each plan starts at a stored table and a lost executor
-recomputes at most one round.  The k-nearest-neighbour classifier is the exact
+with per-row weights; every tenth round checkpoints the rows with their weights
+into the shared folder, so plans stay short and a lost executor recomputes at
+most ten rounds.  The k-nearest-neighbour classifier is the exact
 neighbour join plus an average.
 """
 
@@ -28,6 +28,7 @@ from .neighbors import knn_join
 
 
 ROWS_PER_PARTITION = 8_192
+ROUNDS_PER_CHECKPOINT = 10
 
 
 def with_vector(df: DataFrame, features: str = "features", out: str = "fv") -> DataFrame:
@@ -201,15 +202,19 @@ class AdaBoost:
     def fit(cls, train: DataFrame, label: str = "y5", rounds: int = 100, depth: int = 10,
             rate: float = 0.1, seed: int = 42) -> AdaBoost:
         base = training_input(train, label)
-        data = base.select("fv", F.col(label).alias("_y"), F.lit(1.0 / max(1, base.count())).alias("_w"))
-        trees, alphas, importances = [], [], []
+        # Named classes save every tree a pass that counts them.
+        classes = {"ml_attr": {"name": "_y", "type": "nominal", "vals": ["0", "1"]}}
+        data = base.select("fv", F.col(label).alias("_y", metadata=classes), F.lit(1.0 / max(1, base.count())).alias("_w"))
+        trees, alphas, importances, stored = [], [], [], base
         for r in range(rounds):
             tree = DecisionTreeClassifier(featuresCol="fv", labelCol="_y", weightCol="_w",
                                           maxDepth=depth, seed=seed + r, maxBins=32)
             model = _prediction_only(tree.fit(data), "_p")
-            voted = cut_lineage(model.transform(data).select(
-                "fv", "_y", "_w", (F.col("_p") != F.col("_y")).alias("_wrong")))
+            voted = model.transform(data).select("fv", "_y", "_w", (F.col("_p") != F.col("_y")).alias("_wrong"))
+            voted = cut_lineage(voted) if r % ROUNDS_PER_CHECKPOINT == ROUNDS_PER_CHECKPOINT - 1 else voted.persist()
             err = voted.agg(F.sum(F.when(F.col("_wrong"), F.col("_w")).otherwise(0.0)) / F.sum("_w")).first()[0]
+            stored.unpersist()
+            stored = voted
             settled = err <= 0 or err >= 0.5
             if not settled or err <= 0 or not trees:
                 trees.append(FlatTree.of_model(model))
@@ -220,9 +225,9 @@ class AdaBoost:
             # Weights sum to 1, so after the update they sum to (1 - e) + e exp(alpha).
             alpha = alphas[-1]
             total = (1.0 - err) + err * math.exp(alpha)
-            data = voted.select("fv", "_y", (F.col("_w") * F.when(
+            data = voted.select("fv", F.col("_y").alias("_y", metadata=classes), (F.col("_w") * F.when(
                 F.col("_wrong"), math.exp(alpha) / total).otherwise(1.0 / total)).alias("_w"))
-        base.unpersist()
+        stored.unpersist()
         return cls(trees, alphas, importances)
 
     def score(self, rows: DataFrame, key: str = "patient_id", features: str = "features") -> DataFrame:
