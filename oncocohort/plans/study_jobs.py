@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,8 @@ from ..operators import describe as D
 from ..operators import features as FE
 from ..operators import survival as SV
 from ..operators import trend as TR
-from ..session import cut_lineage, job_dir
+from ..session import at_once, cut_lineage, job_dir
+from ..sources.tables import write_table
 from . import describe_jobs as DJ
 from . import model_jobs as MJ
 from . import survival_jobs as SJ
@@ -49,13 +51,14 @@ def _column_names(features: list[str]) -> list[str]:
 
 def _write_steps(spark: SparkSession, job: str, source_dir: str,
                  steps: dict[str, Callable[[], DataFrame]]) -> DataFrame:
-    """Compute and write each step in order; the manifest of what was written."""
+    """Compute and write every step, side by side; the manifest of what was written."""
     root = job_dir(spark, job, source_dir)
-    manifest = []
-    for name, build in steps.items():
-        path = os.path.join(root, name)
-        build().write.mode("overwrite").parquet(path)
-        manifest.append((len(manifest) + 1, name, spark.read.parquet(path).count(), path))
+
+    def write(name: str) -> int:
+        return write_table(steps[name](), os.path.join(root, name)).count()
+
+    rows = at_once(spark, [partial(write, name) for name in steps])
+    manifest = [(i + 1, name, n, os.path.join(root, name)) for i, (name, n) in enumerate(zip(steps, rows))]
     return spark.createDataFrame(manifest, "position int, step string, rows long, path string")
 
 
@@ -118,7 +121,7 @@ def survival_study(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The survival set is built once and checkpointed; every step reads it.
     """
-    data = cut_lineage(SJ.survival_data(spark, source_dir))
+    data = SJ.survival_data(spark, source_dir)
     cox_df = cut_lineage(SJ.cox_input(data))
     fit = SV.cox_fit(cox_df, SJ.COX_COVARIATES)
     return _write_steps(spark, "survival_study", source_dir, {
@@ -131,12 +134,17 @@ def survival_study(spark: SparkSession, source_dir: str) -> DataFrame:
         "box_summary": lambda: D.box_summary(data.withColumnRenamed("duration", "months"),
                                              "months", ["diag_year"]),
         "mann_whitney": lambda: SJ.mann_whitney_of(data),
+        "factor_survival_report": lambda: SJ.factor_report_of(
+            spark, data, job_dir(spark, "factor_survival", source_dir)),
+        "cox_survival_curves": lambda: SJ.cox_curves_of(cox_df, fit),
     })
 
 
 def trend_study(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rate trend, yearly panel, z-scores, variance filter, correlations, elimination, regression.
 
+    The panel's own columns and, in ``feature_trend_study``, every encoded feature.
+
     The yearly panel and rates come from one pass over the cohort; every step
     reads those one-row-per-year tables.
     """
@@ -159,4 +167,35 @@ def trend_study(spark: SparkSession, source_dir: str) -> DataFrame:
         "linear_regression_ranking": lambda: TJ.ranking_of(spark, pts, survivors),
         "cross_predict": lambda: predictions,
         "regression_metrics": lambda: TJ.regression_metrics_of(predictions),
+        "feature_trend_study": lambda: TJ.feature_trend_study(spark, source_dir),
     })
+
+
+#: Tables that readers of each study rely on.
+STUDY_TABLES = {
+    "survival_study": ("cox_regression", "concordance_index", "risk_table", "kaplan_meier", "logrank_two_groups",
+                       "logrank_multi_group", "mann_whitney", "factor_survival_report"),
+    "trend_study": ("survival_rate_trend", "period_panel", "standardize_panel", "variance_filter", "target_correlations",
+                    "correlation_matrix", "recursive_feature_elimination", "cross_predict", "regression_metrics",
+                    "feature_trend_study"),
+    "classifier_study": ("cross_validated_accuracy", "compare_models", "feature_importances", "pca_scores"),
+}
+
+
+def study_manifests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the three studies and describe every column that they promise, as read back from storage."""
+    studies = {"survival_study": survival_study, "trend_study": trend_study, "classifier_study": classifier_study}
+    parts = []
+    for study, run in studies.items():
+        paths = {r["step"]: r["path"] for r in run(spark, source_dir).collect()}
+        parts += [described(spark.read.parquet(paths[name])).select(F.lit(study).alias("study"), F.lit(name).alias(
+            "table_name"), "*") for name in STUDY_TABLES[study]]
+    return reduce(DataFrame.union, parts)
+
+
+def described(table: DataFrame) -> DataFrame:
+    """column_name, column_type, rows and nulls of every column."""
+    columns = F.array(*[F.struct(F.lit(n).alias("column_name"), F.lit(t).alias("column_type"),
+                                 F.count("*").alias("rows"), F.count_if(F.col(n).isNull()).alias("nulls"))
+                        for n, t in table.dtypes])
+    return table.agg(columns.alias("c")).select(F.explode("c").alias("c")).select("c.*")
