@@ -176,13 +176,16 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with all personal data masked and n_chars brought up to date."""
-    columns = docs.columns
-    keyed = docs.withColumns(dict(zip(("_id", "_hash"), row_key("doc_id", "text"))))
-    found = cut_lineage(find_known(keyed, "_id", "_hash").filter(F.size("tokens") > 0))
-    more = discovered_spans(found, "_id", "_hash")
-    text = text_or_empty()
+    """The documents with all personal data masked and n_chars brought up to date.
+
+    Every other column is kept as it is, whatever its name.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    keyed = docs.select(whole, *[k.alias(n) for k, n in zip(row_key("doc_id", "text"), ("id", "hash"))])
+    found = cut_lineage(find_known(keyed.select("id", "hash", "doc.text"), "id", "hash").filter(F.size("tokens") > 0))
+    text = F.coalesce("doc.text", F.lit(""))
     spans = F.concat(*[known_spans(text, k) for k in KINDS], F.coalesce("more", F.expr(f"cast(array() as {SPAN})")))
-    clean = keyed.join(more, ["_id", "_hash"], "left").withColumn("_spans", spans).withColumn(
-        "text", F.when(F.col("text").isNotNull(), masked(F.col("text"), F.col("_spans"))))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+    clean = keyed.join(discovered_spans(found, "id", "hash"), ["id", "hash"], "left").select("doc", spans.alias("spans"))
+    clean = clean.select("doc", F.when(F.col("doc.text").isNotNull(), masked(text, F.col("spans"))).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*[changed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
