@@ -209,7 +209,7 @@ def _training(spark, x, y):
 def test_adaboost_runs_many_rounds_and_separates_classes(spark):
     x, y = _labelled()
     model = CL.AdaBoost.fit(_training(spark, x, y), rounds=12, depth=2)
-    assert len(model.models) == 12
+    assert len(model.trees) == 12
     got = {r["patient_id"]: r["probability"] for r in model.score(_frame(spark, np.arange(len(x)), x)).collect()}
     p = np.array([got[i] for i in range(len(x))])
     assert ((p >= 0) & (p <= 1)).all()
