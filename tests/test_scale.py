@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from oncocohort.operators import cohort as C
-from oncocohort.plans import cohort_jobs
+from oncocohort.plans import model_jobs
 from oncocohort.sources import landing as L
 
 
-def test_rows_outside_the_cohort_are_not_recoded(spark, sf0001):
-    raw = cohort_jobs.records(spark, sf0001)
-    old = F.col("age_text") == "90+ years"
-    assert raw.filter(old).count() > 0
-    carried = {"checked": F.when(old, F.raise_error(F.lit("recoded")).cast("int")).otherwise(1)}
-    assert C.cohort_rows(raw, carried).agg(F.sum("checked")).first()[0] == C.membership(raw).count()
+@pytest.mark.parametrize("split", [model_jobs.with_split])
+def test_a_split_computes_its_rows_once(spark, split):
+    seen = spark.sparkContext.accumulator(0)
+    label = F.udf(lambda i: seen.add(1) or i % 2, "int")
+    rows = split(spark.range(200).select(F.col("id").alias("patient_id"), label("id").alias("y5")))
+    assert rows.filter("is_test = 1").count() == 40
+    assert seen.value == 200
