@@ -44,18 +44,18 @@ def validate(records: DataFrame, registries: DataFrame) -> DataFrame:
     return out.select(*records.columns, "reason")
 
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame:
-    if any(not n.startswith(("_", ".")) for n in list_names(spark, path)):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def append_new(df: DataFrame, path: str, key: str, partition_by: list[str] | None = None) -> None:
-    """Append the rows whose ``key`` is not yet in the table at ``path``."""
+    """Append the rows whose ``key`` is not yet in the table at ``path``.
+
+    Keys are compared by themselves first: a rerun that brings nothing new moves no whole rows.
+    """
     spark = df.sparkSession
-    current = _existing(spark, path, df.schema).select(key)
-    fresh = df.join(current, key, "left_anti")
-    w = fresh.write.mode("append")
+    if any(not n.startswith(("_", ".")) for n in list_names(spark, path)):
+        stored = spark.read.schema(df.schema).parquet(path).select(key)
+        if df.select(key).join(stored, key, "left_anti").isEmpty():
+            return
+        df = df.join(stored, key, "left_anti")
+    w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

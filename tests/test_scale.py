@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from oncocohort.plans import model_jobs
+from oncocohort.operators import cohort as C
+from oncocohort.plans import cohort_jobs, model_jobs
 from oncocohort.sources import landing as L
 
 
+def test_rows_outside_the_cohort_are_not_recoded(spark, sf0001):
+    raw = cohort_jobs.records(spark, sf0001)
+    old = F.col("age_text") == "90+ years"
+    assert raw.filter(old).count() > 0
+    carried = {"checked": F.when(old, F.raise_error(F.lit("recoded")).cast("int")).otherwise(1)}
+    assert C.cohort_rows(raw, carried).agg(F.sum("checked")).first()[0] == C.membership(raw).count()
+
+
 @pytest.mark.parametrize("split", [model_jobs.with_split])
 def test_a_split_computes_its_rows_once(spark, split):
     seen = spark.sparkContext.accumulator(0)
@@ -16,3 +27,15 @@ def test_a_split_computes_its_rows_once(spark, split):
     rows = split(spark.range(200).select(F.col("id").alias("patient_id"), label("id").alias("y5")))
     assert rows.filter("is_test = 1").count() == 40
     assert seen.value == 200
+
+
+def test_only_new_rows_are_written(spark, tmp_path):
+    target = os.path.join(tmp_path, "records")
+    L.append_new(spark.range(0, 300, 1, 3), target, "id")
+    stored = spark.read.parquet(target).groupBy(F.input_file_name()).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    assert sorted((r.low, r.high) for r in stored.collect()) == [(0, 99), (100, 199), (200, 299)]
+    files = sorted(os.listdir(target))
+    L.append_new(spark.range(100, 300), target, "id")
+    assert sorted(os.listdir(target)) == files
+    L.append_new(spark.range(250, 350), target, "id")
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == list(range(350))
