@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oncocohort.operators import cohort as C
-from oncocohort.plans import cohort_jobs, model_jobs
+from oncocohort.plans import cohort_jobs, evaluation_jobs, model_jobs
 from oncocohort.sources import landing as L
 
 
@@ -20,7 +20,7 @@ def test_rows_outside_the_cohort_are_not_recoded(spark, sf0001):
     assert C.cohort_rows(raw, carried).agg(F.sum("checked")).first()[0] == C.membership(raw).count()
 
 
-@pytest.mark.parametrize("split", [model_jobs.with_split])
+@pytest.mark.parametrize("split", [model_jobs.with_split, evaluation_jobs.split_cohort])
 def test_a_split_computes_its_rows_once(spark, split):
     seen = spark.sparkContext.accumulator(0)
     label = F.udf(lambda i: seen.add(1) or i % 2, "int")
