@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oncocohort.operators import cohort as C
+from oncocohort.operators import sampling as SM
 from oncocohort.plans import cohort_jobs, evaluation_jobs, model_jobs
 from oncocohort.sources import landing as L
 
@@ -29,6 +30,29 @@ def test_a_split_computes_its_rows_once(spark, split):
     assert seen.value == 200
 
 
+def test_a_split_moves_no_rows(spark):
+    rows = spark.createDataFrame([(i, i % 3 == 0, "x" * 50) for i in range(1000)], "patient_id long, y5 boolean, note string")
+    found = SM.stratified_split(rows, "y5", "patient_id")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    ranked = SM._ranked(rows, "y5", "patient_id", "42", 16).filter("_rank <= if(y5, 67, 133)")
+    assert sorted(r.patient_id for r in found.filter("is_test = 1").collect()) == sorted(r.patient_id for r in ranked.collect())
+
+
+def test_a_split_of_repeated_keys_keeps_exact_counts(spark):
+    rows = spark.range(100).select(F.lit(7).alias("patient_id"), (F.col("id") % 2).alias("y5"))
+    found = SM.stratified_split(rows, "y5", "patient_id").groupBy("y5").agg(F.sum("is_test").alias("n")).collect()
+    assert sorted((r.y5, r.n) for r in found) == [(0, 10), (1, 10)]
+
+
+def test_scaling_stores_only_the_columns_it_scales(spark, sf0001, monkeypatch):
+    stored = []
+    plain = model_jobs.cut_lineage
+    monkeypatch.setattr(model_jobs, "cut_lineage", lambda df: stored.append(df.columns) or plain(df))
+    model_jobs.minmax_scale_train(spark, sf0001)
+    assert [set(columns) for columns in stored] == [
+        {"patient_id", "months", "y5", "age", "size", "in_situ_malignant_total", "benign_tumors_total"}]
+
+
 def test_only_new_rows_are_written(spark, tmp_path):
     target = os.path.join(tmp_path, "records")
     L.append_new(spark.range(0, 300, 1, 3), target, "id")
