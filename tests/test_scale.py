@@ -53,6 +53,14 @@ def test_scaling_stores_only_the_columns_it_scales(spark, sf0001, monkeypatch):
         {"patient_id", "months", "y5", "age", "size", "in_situ_malignant_total", "benign_tumors_total"}]
 
 
+def test_encoded_rows_are_not_stored_for_one_pass(spark, sf0001, monkeypatch):
+    stored = []
+    plain = model_jobs.cut_lineage
+    monkeypatch.setattr(model_jobs, "cut_lineage", lambda df: stored.append(df.columns) or plain(df))
+    model_jobs.encode_features(spark, sf0001)
+    assert len(stored) == 1 and not any("features" in columns for columns in stored)
+
+
 def test_only_new_rows_are_written(spark, tmp_path):
     target = os.path.join(tmp_path, "records")
     L.append_new(spark.range(0, 300, 1, 3), target, "id")
