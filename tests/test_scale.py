@@ -58,7 +58,8 @@ def test_encoded_rows_are_not_stored_for_one_pass(spark, sf0001, monkeypatch):
     plain = model_jobs.cut_lineage
     monkeypatch.setattr(model_jobs, "cut_lineage", lambda df: stored.append(df.columns) or plain(df))
     model_jobs.encode_features(spark, sf0001)
-    assert len(stored) == 1 and not any("features" in columns for columns in stored)
+    model_jobs.pca_scores(spark, sf0001)
+    assert len(stored) == 2 and not any("features" in columns for columns in stored)
 
 
 def test_only_new_rows_are_written(spark, tmp_path):
