@@ -183,6 +183,36 @@ def test_gaussian_naive_bayes_matches_numpy(spark):
         assert got[i] == pytest.approx(want[i], rel=1e-6, abs=1e-12)
 
 
+def test_knn_join_sends_no_query_to_every_ring(spark, monkeypatch):
+    """Independent 0/1 features: all rows are about equally far apart, so rings rule out nothing."""
+    plain, seen = NB._local_topk, spark.sparkContext.accumulator(0)
+
+    def counted(k):
+        run = plain(k)
+        return lambda q, c: seen.add(len(q)) or run(q, c)
+
+    monkeypatch.setattr(NB, "_local_topk", counted)
+    monkeypatch.setattr(NB, "CORPUS_GROUP", 250)
+    x = np.random.default_rng(9).integers(0, 2, (600, 30)).astype(float)
+    x[::7, 3] = 0.25
+    df = _frame(spark, np.arange(600), x)
+    got: dict[int, list] = {}
+    for r in sorted(NB.knn_join(df, df, 5, block_rows=30).collect(), key=lambda r: (r.query_id, r.rank)):
+        got.setdefault(r.query_id, []).append(r.neighbour_id)
+    ids = np.arange(600)
+    assert got == {q: [n for n, _ in pairs] for q, pairs in _brute_knn(x, ids, x, ids, 5).items()}
+    assert seen.value <= 2 * 600
+
+
+@pytest.mark.parametrize("offset", [0.0, 1e6, 1e25])
+def test_nearest_rows_survive_single_precision(offset):
+    x = np.random.default_rng(10).normal(size=(3000, 6)) * max(1.0, offset / 1e3) + offset
+    found = NB.Nearest(np.arange(40), x[:40], 4)
+    found.show(np.arange(3000), x)
+    d2 = np.sort((x[:40, None] - x[None]) ** 2, axis=2).sum(2)
+    assert (found.found == np.argsort(d2, axis=1, kind="stable")[:, :4]).all()
+
+
 def test_knn_block_task_handles_an_empty_side():
     run = NB._local_topk(3)
     q = pd.DataFrame({"id": pd.Series([1, 2], dtype="int64"), "within": [np.inf, np.inf],
