@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 from oncocohort import session
 
@@ -26,3 +30,11 @@ def test_library_is_importable_in_python_workers(spark):
 
     rows = spark.range(3).mapInPandas(probe, "id long, found string").collect()
     assert {r.found for r in rows} == {"oncocohort.session"}
+
+
+def test_steps_side_by_side_ship_the_library_once():
+    sent = []
+    context = SimpleNamespace(applicationId=uuid.uuid4().hex, addPyFile=lambda path: time.sleep(0.05) or sent.append(path))
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(session.ship_library, [SimpleNamespace(sparkContext=context)] * 5))
+    assert len(sent) == 1
