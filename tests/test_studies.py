@@ -15,3 +15,12 @@ def test_survival_and_trend_studies(spark, sf001):
         steps = {r["step"]: (r["rows"], r["path"]) for r in study(spark, sf001).collect()}
         assert set(J.STUDY_TABLES[name]) <= set(steps)
         assert all(spark.read.parquet(path).count() == rows > 0 for rows, path in steps.values())
+
+
+def test_series_table_encodes_the_cohort_once(spark, sf0001, monkeypatch):
+    encoded, plain = [], J.MJ.prepared
+    monkeypatch.setattr(J.MJ, "prepared", lambda *given: encoded.append(given) or plain(*given))
+    monkeypatch.setattr(J.MJ, "_gbt", lambda rows: J.CL.fit_boosted_trees(rows, rounds=1, depth=2))
+    table = J.build_series_table(spark, sf0001)
+    assert table.count() > 0 and {"patient_id", "y5", "diag_year", "months"} < set(table.columns)
+    assert len(encoded) == 1
