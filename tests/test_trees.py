@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql import functions as F
 
 from oncocohort.operators import classify as CL
 from oncocohort.plans import model_jobs as J
@@ -68,3 +69,11 @@ def test_open_cases(spark, sf0001, monkeypatch):
     assert found and not cohort & {r["patient_id"] for r in found}
     assert all(1 <= r["months"] < 60 and 0 <= r["probability"] <= 1 for r in found)
     assert len({r["patient_id"] for r in found}) == len(found)
+
+
+def test_many_training_rows_come_in_few_partitions(spark):
+    rows = spark.range(4000).select(F.col("id").alias("row_id"), F.array(F.col("id").cast("double")).alias("features"),
+                                    (F.col("id") % 2).alias("y5"))
+    data = CL.training_input(rows, "y5", rows_per_partition=10)
+    assert data.rdd.getNumPartitions() == 50 and data.count() == 4000
+    data.unpersist()
