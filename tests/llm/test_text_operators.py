@@ -231,6 +231,60 @@ def test_rare_words_have_contexts_of_their_own(spark):
     assert found[1] > found[2] + 1
 
 
+def _tree_scores(training: list[str], asked: list[str]) -> list[float]:
+    """Log10 probabilities under the suffix tree, from plain dictionaries."""
+    runs = {length: Counter() for length in range(4)}
+    for text in training:
+        words = [None, *_words_of(text)]
+        for at in range(1, len(words)):
+            runs_here = [tuple(words[at - length:at + 1]) for length in range(4) if at >= length]
+            for length, run in enumerate(runs_here):
+                runs[length][run] += 1
+    ones, twos = (sum(n == c for n in runs[0].values()) for c in (1, 2))
+    discount, tokens = min(0.95, max(0.05, ones / max(1, ones + 2 * twos))), sum(runs[0].values())
+    kept = {}
+
+    def p(run: tuple) -> float:
+        if len(run) == 1:
+            return (runs[0][run] - discount if run in runs[0] else discount * len(runs[0])) / tokens
+        total, kinds = kept.get(run[:-1], (0, 0))
+        return (runs[len(run) - 1][run] + kinds * p(run[1:])) / (total + kinds) if total else p(run[1:])
+
+    for length in range(1, 4):
+        for context in {run[:-1] for run in runs[length]}:
+            after = {run: n for run, n in runs[length].items() if run[:-1] == context}
+            total, kinds = sum(after.values()), len(after)
+            if total > 1 and sum(n * math.log((n - 1 + kinds * p(run[1:])) / (total - 1 + kinds) / p(run[1:]))
+                                 for run, n in after.items()) > suffixmodel.DIVERGENCE:
+                kept[context] = total, kinds
+    texts = [[None, *_words_of(text)] for text in asked]
+    return [sum(math.log10(p(tuple(w[max(0, at - 3):at + 1]))) for at in range(1, len(w))) for w in texts]
+
+
+@pytest.mark.parametrize("crowded, frequent", [(2_000_000, 262_144), (40, 5)])
+def test_suffix_tree_equals_plain_counts(spark, monkeypatch, crowded, frequent):
+    monkeypatch.setattr(suffixmodel, "CROWDED", crowded)
+    monkeypatch.setattr(suffixmodel, "FREQUENT", frequent)
+    monkeypatch.setattr(suffixmodel, "PART_WORDS", 300)
+    draw = random.Random(3)
+    lines = [" ".join(draw.choices("abcdefghijkl", k=6)) for _ in range(12)]
+    texts = [" ".join(draw.choices(lines, k=3)) + f" rare{i // 2}" for i in range(90)]
+    asked = [*texts[:5], "a b new c", "", "New NEW rare1"]
+    tables = [spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (asked, texts)]
+    found = {r.doc_id: r.score for r in suffixmodel.score_texts(*tables).collect()}
+    assert np.allclose([found[i] for i in range(len(asked))], _tree_scores(texts, asked), rtol=0, atol=1e-9)
+
+
+def test_words_travel_packed(spark):
+    draw = random.Random(4)
+    texts = [(i, " ".join(draw.choices(["the", "of", "house", "garden", "river"], k=400)), True, True) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, learn boolean, ask boolean")
+    words = suffixmodel.Words.of(docs.toArrow()["text"].combine_chunks()).hashes[2:]
+    some = suffixmodel.Frequent(np.concatenate([[0, 1], words]), np.ones(len(words) + 2))
+    size = suffixmodel.deal(docs, some, [], 2, 1.0).agg(F.sum(F.length("numbers") + F.length("text"))).first()[0]
+    assert size < 8 * 200 * 401
+
+
 def test_version_fingerprints(spark):
     lines = [f"Sentence number {i} stands here." for i in range(12)]
     a, b = " ".join(lines), " ".join(lines[:9] + ["Three new", "ones. Are. Here."])
