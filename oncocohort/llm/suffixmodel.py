@@ -27,6 +27,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pandas.util import hash_array
@@ -48,12 +49,12 @@ SLICE_BYTES = 8_000_000
 
 @dataclass
 class Words:
-    """Words of some texts with the ``LONGEST`` words before each, nearest first, as places in ``hashes``."""
+    """Words of some texts as places in ``hashes``, with the text of each and its place there."""
 
     hashes: np.ndarray
     word: np.ndarray
-    before: list[np.ndarray]
     text: np.ndarray
+    at: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
@@ -62,7 +63,7 @@ class Words:
         words, owner = pc.list_flatten(split), pc.list_parent_indices(split)
         full = pc.not_equal(words, "")
         words, owner = words.filter(full).dictionary_encode(), owner.filter(full).to_numpy()
-        kinds = np.array([*words.dictionary.cast(pa.binary()).to_pylist(), b""], dtype=object)
+        kinds = np.concatenate([words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), np.array([b""], object)])
         hashes = hash_array(kinds, categorize=False).view(np.int64) | np.iinfo(np.int64).min
         count = np.bincount(owner, minlength=len(texts)) + 1
         ends = np.cumsum(count) - 1
@@ -71,11 +72,13 @@ class Words:
         inner[ends] = False
         word[inner] = words.indices.to_numpy() + 2
         at = np.arange(len(word)) - np.repeat(ends - count + 1, count)
-        before = []
-        for back in range(1, LONGEST + 1):
-            shifted = np.concatenate([np.zeros(back, int), word])[:len(word)]
-            before.append(np.where(at >= back, shifted, np.where(at == back - 1, START, NONE)))
-        return cls(np.concatenate([[NONE, START], hashes]), word, before, np.repeat(np.arange(len(texts)), count))
+        return cls(np.concatenate([[NONE, START], hashes]), word, np.repeat(np.arange(len(texts)), count), at)
+
+    def before(self, back: int, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The word so many words before each; the start counts as a word."""
+        at = self.at[rows]
+        earlier = self.word[np.maximum(np.arange(len(self.word))[rows] - back, 0)]
+        return np.where(at >= back, earlier, np.where(at == back - 1, START, NONE))
 
 
 def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -117,17 +120,18 @@ class Runs:
             keys[rows] = self.keys(length, rows)
         return keys
 
-    def parts(self, count: int) -> np.ndarray:
-        """The partition of the shortest context that is not crowded; words without one go anywhere."""
-        place = joined(self.word, np.arange(len(self.word)))
+    def parts(self, count: int, spread: np.ndarray) -> np.ndarray:
+        """The partition of the shortest context that is not crowded; words without one go where ``spread`` says."""
+        place = joined(self.word, spread)
         for length in range(1, len(self.contexts)):
             place = np.where((self.depth == length - 1) & self.valid[length], self.contexts[length], place)
         return (place.view(np.uint64) % np.uint64(count)).astype(np.uint16 if count < 65_536 else np.int32)
 
 
-def runs_of(words: Words, crowded: list[np.ndarray]) -> Runs:
+def runs_of(words: Words, crowded: list[np.ndarray], rows: np.ndarray | slice = slice(None)) -> Runs:
     """Contexts up to one word longer than the crowded ones."""
-    return Runs.of(words.hashes[words.word], [words.hashes[b] for b in words.before[:len(crowded) + 1]], crowded)
+    before = [words.hashes[words.before(back, rows)] for back in range(1, min(LONGEST, len(crowded) + 1) + 1)]
+    return Runs.of(words.hashes[words.word[rows]], before, crowded)
 
 
 @dataclass
@@ -169,9 +173,10 @@ def smoothed(n, shorter, total, kinds):
 
 def grow(p: np.ndarray, keys: np.ndarray, contexts: np.ndarray, learn: np.ndarray) -> np.ndarray:
     """Probabilities after contexts one word longer, where these are kept; ``p`` has those after their suffixes."""
-    _, first, pair = np.unique(keys, return_index=True, return_inverse=True)
-    n, shorter = np.bincount(pair, learn), p[first]
-    _, owner = np.unique(contexts[first], return_inverse=True)
+    pair, kinds = pd.factorize(keys)
+    shorter, context = np.empty(len(kinds)), np.empty(len(kinds), np.int64)
+    shorter[pair], context[pair] = p, contexts  # the same for all words of a pair
+    n, owner = np.bincount(pair, learn, len(kinds)), pd.factorize(context)[0]
     total, kinds = np.bincount(owner, n)[owner], np.bincount(owner, n > 0)[owner]
     told = np.flatnonzero((n > 0) & (total > 1))
     left_out = smoothed(n[told] - 1, shorter[told], total[told] - 1, kinds[told])
@@ -194,6 +199,11 @@ def totals(of: np.ndarray, learn: np.ndarray, kinds: int) -> dict[str, np.ndarra
     return {"seen": np.bincount(of, learn, kinds).astype(np.int64), "here": np.bincount(of, minlength=kinds)}
 
 
+def spread_of(some: pa.RecordBatch, words: Words) -> np.ndarray:
+    """A number for each word, from its text's id and its place there."""
+    return pc.fill_null(some["doc_id"], 0).to_numpy()[words.text] + words.at
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """Counts of every word: key, seen (in training) and here (in all texts)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,7 +263,8 @@ def deal(texts: DataFrame, frequent: Frequent, crowded: list[np.ndarray], parts:
         row = TaskContext.get().partitionId() << 33
         for some, words in sliced(batches):
             hashes, numbers = words.hashes, frequent.numbers(words.hashes)
-            part = runs_of(words, crowded).parts(parts)
+            part = runs_of(words, crowded).parts(parts, spread_of(some, words))
+            before = [words.before(back) for back in range(1, LONGEST + 1)]
             flags = [some[c].to_numpy(zero_copy_only=False).astype(np.uint32) for c in ("ask", "learn")]
             text = (np.arange(some.num_rows, dtype=np.uint32) * 4 + flags[0] * 2 + flags[1])[words.text]
             order = np.argsort(part, kind="stable")
@@ -265,7 +276,7 @@ def deal(texts: DataFrame, frequent: Frequent, crowded: list[np.ndarray], parts:
                    "known": sums[1].astype(int), "base": sums[2]}
             blocks = []
             for rows in np.split(order, starts[1:]):
-                symbols = np.concatenate([column[rows] for column in (words.word, *words.before)])
+                symbols = np.concatenate([column[rows] for column in (words.word, *before)])
                 known = numbers[symbols]
                 rare = hashes[symbols[known == len(frequent.hashes)]]
                 blocks.append({"part": int(part[rows[0]]), "row": row, "words": len(rows), "rare": len(rare),
@@ -285,11 +296,13 @@ def deal(texts: DataFrame, frequent: Frequent, crowded: list[np.ndarray], parts:
 def wanted(texts: DataFrame, frequent: Frequent, crowded: list[np.ndarray], parts: int) -> DataFrame:
     """Keys of the words whose counts a partition lacks: rare ones, and those after crowded contexts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in sliced(batches):
-            runs = runs_of(words, crowded)
-            rare = frequent.numbers(words.hashes)[words.word] == len(frequent.hashes)
-            rows = np.flatnonzero(rare | (runs.depth > 0))
-            key, part = runs.known()[rows], runs.parts(parts)[rows].astype(np.int64)
+        for some, words in sliced(batches):
+            lacking = frequent.numbers(words.hashes)[words.word] == len(frequent.hashes)
+            if crowded:
+                lacking |= runs_of(words, crowded).depth > 0
+            rows = np.flatnonzero(lacking)
+            runs = runs_of(words, crowded, rows)
+            key, part = runs.known(), runs.parts(parts, spread_of(some, words)[rows]).astype(np.int64)
             _, first = np.unique(joined(key, part), return_index=True)
             yield pa.RecordBatch.from_pydict({"key": key[first], "part": part[first].astype(np.int32)})
 
@@ -353,7 +366,7 @@ def score_corpus(texts: DataFrame) -> DataFrame:
             p[rows] = grow(p[rows], runs.keys(length, rows), runs.contexts[length][rows], flags[rows] & 1)
         asked = flags >= 2
         row, count, rare = row[asked], count[asked], rare[asked]
-        rows, of = np.unique(row, return_inverse=True)
+        of, rows = pd.factorize(row)
         base = np.where(rare, np.log10((count + 0.1) / whole), 0)
         sums = [np.bincount(of, w, len(rows)) for w in (rare & (count > 0), base, np.log10(p[asked]))]
         texts = [pc.list_flatten(blocks[c]) for c in ("rows", "ids", "tokens", "known", "base")]
