@@ -204,6 +204,33 @@ def test_knn_join_sends_no_query_to_every_ring(spark, monkeypatch):
     assert seen.value <= 2 * 600
 
 
+def test_comparing_all_rows_shuffles_no_copies(spark):
+    x = np.random.default_rng(11).integers(0, 2, (3000, 12)).astype(float)
+    rows = _frame(spark, np.arange(3000), x).select(F.col("patient_id").alias("id"), F.col("features").alias("x"))
+    found = NB._search_all(rows, rows, 3)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 9000
+
+
+def test_rows_without_copies_are_not_sent_to_every_ring(spark, monkeypatch):
+    plain, far = NB._search_all, []
+
+    def counted(queries, corpus, k):
+        far.append(queries.count())
+        return plain(queries, corpus, k)
+
+    monkeypatch.setattr(NB, "_search_all", counted)
+    x = np.random.default_rng(12).integers(0, 2, (120, 30)).astype(float)
+    x = np.vstack([np.repeat(x[:100], 8, axis=0), x[100:]])
+    ids = np.arange(len(x))
+    df = _frame(spark, ids, x)
+    got: dict[int, list] = {}
+    for r in sorted(NB.knn_join(df, df, 5, block_rows=30).collect(), key=lambda r: (r.query_id, r.rank)):
+        got.setdefault(r.query_id, []).append(r.neighbour_id)
+    assert got == {q: [n for n, _ in pairs] for q, pairs in _brute_knn(x, ids, x, ids, 5).items()}
+    assert far and 0 < far[0] <= 20
+
+
 @pytest.mark.parametrize("offset", [0.0, 1e6, 1e25])
 def test_nearest_rows_survive_single_precision(offset):
     x = np.random.default_rng(10).normal(size=(3000, 6)) * max(1.0, offset / 1e3) + offset
