@@ -8,6 +8,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from oncocohort.operators import classify as CL
+from oncocohort.operators import weighted_trees as WT
 from oncocohort.plans import model_jobs as J
 from oncocohort.session import at_once
 
@@ -42,6 +43,19 @@ def test_boosting_learns_and_scores_in_one_pass(rows):
     assert set(np.argsort(importances)[-2:]) == {0, 3}
 
 
+def test_binned_tree_equals_the_library_tree(rows):
+    bins, blocks, weights = WT.binned(rows, "y5")
+    tree, by_bins, leaves, gains = WT.grow(blocks, bins, weights, 4)
+    blocks.unpersist()
+    model = DecisionTreeClassifier(featuresCol="fv", labelCol="y5", maxDepth=4).fit(CL.with_vector(rows))
+    found = model.transform(CL.with_vector(rows)).select("features", "prediction", "y5").collect()
+    x, y = np.array([r["features"] for r in found]), np.array([r["y5"] for r in found])
+    assert tree.predict(x).tolist() == by_bins.predict(bins.place(x)).tolist() == [r["prediction"] for r in found]
+    assert leaves.sum() == pytest.approx(1)
+    assert leaves.min(axis=1).sum() == pytest.approx((tree.predict(x) != y).mean())
+    assert gains == pytest.approx(model.featureImportances.toArray(), abs=1e-5)
+
+
 def test_importances_of_a_tree_known_by_hand(spark):
     # Label 1 needs both features.  The first splits all weight (8) from impurity 30/64 to 12/64, the
     # second splits the remaining half from 24/64 to 0: decreases of 18/64 and 12/64.
